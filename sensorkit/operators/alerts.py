@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorkit.plans.scan import Running, keyed_scan
+from sensorkit.plans.scan import Running, keyed_scan, plan_chunks
 
 # The rising alert starts every key's "last value" at the smallest positive double, so a first
 # reading above 0 counts as a rise and one at or below 0 does not.
@@ -27,12 +27,6 @@ def temp_jump_alert(df: DataFrame, threshold: float = 10.0, key: str = "id", ord
 
 
 _ALERT = T.StructType([T.StructField("d", T.LongType()), T.StructField("last", T.DoubleType())])
-_FOLD = T.StructType([
-    T.StructField("pending", T.LongType()),
-    T.StructField("alerts", T.ArrayType(_ALERT)),
-    T.StructField("last", T.DoubleType()),
-    T.StructField("next_c", T.LongType()),
-])
 
 
 def rising_temp_alert(df: DataFrame, interval_seconds: float = 10.0, key: str = "id", order: str = "seq",
@@ -54,17 +48,18 @@ def rising_temp_alert(df: DataFrame, interval_seconds: float = 10.0, key: str =
     """
     step = int(round(interval_seconds * 1_000_000))
     base = df.select(order, key, value, F.unix_micros(F.col(clock)).alias("_c"))
+    chunks = plan_chunks(base, order, rows)
     neighbours = keyed_scan(base, [key], [order], [
         Running("_prev", "lag", F.col(value)),
         Running("_next_c", "lead", F.col("_c")),
-    ], rows=rows)
+    ], chunking=chunks)
     prev = F.coalesce(F.col("_prev"), F.lit(initial))
     flagged = neighbours.select(
         order, key, value, "_c", "_next_c", prev.alias("_last_before"),
         (F.col(value) > prev).alias("_rise"),
         F.when(F.col(value) < prev, 1).otherwise(0).alias("_fall"),
     )
-    runs = keyed_scan(flagged, [key], [order], [Running("_run", "sum", F.col("_fall"))], rows=rows)
+    runs = keyed_scan(flagged, [key], [order], [Running("_run", "sum", F.col("_fall"))], chunking=chunks)
     item = F.struct(F.col(order).alias("o"), F.col("_c").alias("c"), F.col(value).alias("v"),
                     F.col("_last_before").alias("prev"), F.col("_rise").alias("rise"),
                     F.col("_next_c").alias("next_c"))

@@ -19,15 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorkit.operators.windows import epoch_window_start
-from sensorkit.plans.scan import Running, keyed_scan
+from sensorkit.plans.scan import Chunking, Running, keyed_scan, plan_chunks
 
 KINDS = ("on_time", "late_update", "too_late")
 
 
 def classify_lateness(df: DataFrame, size: int = 15, delay: int = 3, lateness: int = 60,
-                      order: str = "seq", time: str = "timestamp", rows: int | None = None) -> DataFrame:
+                      order: str = "seq", time: str = "timestamp", rows: int | None = None,
+                      chunking: Chunking | None = None) -> DataFrame:
     """Add window_start, window_end, watermark and kind to every row."""
-    seen = keyed_scan(df, [], [order], [Running("_seen", "max", F.col(time), inclusive=False)], rows=rows)
+    seen = keyed_scan(df, [], [order], [Running("_seen", "max", F.col(time), inclusive=False)],
+                      chunking=chunking, rows=rows)
     start = epoch_window_start(F.col(time), size)
     wm = F.col("_seen") - F.lit(delay)
     end = F.col("window_start") + F.lit(size)
@@ -45,30 +47,29 @@ def event_window_min_late(df: DataFrame, size: int = 15, delay: int = 3, latenes
 
     Output: kind, key, window_start, window_end, at_seq (causing row), and the emitted row's
     order, time and value. Coldest ties go to the earliest row.
+
+    One keyed scan over (key, window) in arrival order gives every row the running minimum of
+    the window's accepted rows (on-time rows all arrive before the first late update, since
+    the watermark never falls) and the window's whole on-time result. Each row then emits at
+    most one output row, so the plan is one chain with no branch computed twice.
     """
-    tagged = classify_lateness(df, size, delay, lateness, order, time, rows).select(
+    chunks = plan_chunks(df, order, rows)
+    tagged = classify_lateness(df, size, delay, lateness, order, time, chunking=chunks).select(
         key, order, time, value, "window_start", "window_end", "kind")
     cold = F.struct(F.col(value).alias("v"), F.col(order).alias("o"), F.col(time).alias("t"))
-    on_time = (tagged.where(F.col("kind") == "on_time")
-               .groupBy(key, "window_start", "window_end")
-               .agg(F.min(cold).alias("_best"), F.max(order).alias("at_seq")))
-    late = tagged.where(F.col("kind") == "late_update").withColumn("_cold", cold)
-    running = keyed_scan(late, [key, "window_start"], [order], [Running("_so_far", "min", F.col("_cold"))],
-                         rows=rows)
-    updates = (running.join(on_time.select(key, "window_start", F.col("_best").alias("_on_time_best")),
-                            [key, "window_start"], "left")
-               .select(key, "window_start", "window_end", F.col(order).alias("at_seq"),
-                       F.least("_so_far", "_on_time_best").alias("_best")))
-
-    def emit(frame: DataFrame, kind: str) -> DataFrame:
-        return frame.select(F.lit(kind).alias("kind"), key, "window_start", "window_end", "at_seq",
-                            F.col("_best.o").alias(order), F.col("_best.t").alias(time),
-                            F.col("_best.v").alias(value))
-
-    too_late = tagged.where(F.col("kind") == "too_late").select(
-        F.lit("too_late").alias("kind"), key, "window_start", "window_end", F.col(order).alias("at_seq"),
-        order, time, value)
-    return emit(on_time, "on_time").unionByName(emit(updates, "late_update")).unionByName(too_late)
+    on_time = F.col("kind") == "on_time"
+    scanned = keyed_scan(tagged, [key, "window_start"], [order], [
+        Running("_so_far", "min", F.when(F.col("kind") != "too_late", cold)),
+        Running("_on_best", "min", F.when(on_time, cold), whole=True),
+        Running("_on_last", "max", F.when(on_time, F.col(order)), whole=True),
+    ], chunking=chunks)
+    best = (F.when(on_time & (F.col(order) == F.col("_on_last")), F.col("_on_best"))
+            .when(F.col("kind") == "late_update", F.col("_so_far"))
+            .when(F.col("kind") == "too_late", cold))
+    return (scanned.where(~on_time | (F.col(order) == F.col("_on_last")))
+            .select("kind", key, "window_start", "window_end", F.col(order).alias("at_seq"), best.alias("_b"))
+            .select("kind", key, "window_start", "window_end", "at_seq", F.col("_b.o").alias(order),
+                    F.col("_b.t").alias(time), F.col("_b.v").alias(value)))
 
 
 def late_side_output(df: DataFrame, size: int = 15, delay: int = 3, lateness: int = 60, order: str = "seq",

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorkit.plans.scan import Running, keyed_scan
+from sensorkit.plans.scan import Running, keyed_scan, plan_chunks
 
 
 def rolling_extreme(df: DataFrame, kind: str = "max", key: str = "id", order: str = "seq",
@@ -104,9 +104,10 @@ def keyed_map_state(df: DataFrame, key: str = "id", order: str = "seq", map_key:
     if clear_each:
         return df.select(order, key, map_key, value, F.lit(None).cast("double").alias("previous"),
                          F.lit(0).cast("long").alias("entries"))
-    prev = keyed_scan(df, [key, map_key], [order], [Running("previous", "lag", F.col(value))], rows=rows)
+    chunks = plan_chunks(df, order, rows)
+    prev = keyed_scan(df, [key, map_key], [order], [Running("previous", "lag", F.col(value)),
+                                                    Running("_nth", "count")], chunking=chunks)
     first_use = F.when(F.col("_nth") == 1, 1).otherwise(0)
-    counted = keyed_scan(prev, [key, map_key], [order], [Running("_nth", "count")], rows=rows)
-    out = keyed_scan(counted.withColumn("_new", first_use), [key], [order],
-                     [Running("entries", "sum", F.col("_new"))], rows=rows)
+    out = keyed_scan(prev.withColumn("_new", first_use), [key], [order],
+                     [Running("entries", "sum", F.col("_new"))], chunking=chunks)
     return out.select(order, key, map_key, value, "previous", F.col("entries").cast("long").alias("entries"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorkit.functions.text import code_points
-from sensorkit.plans.scan import Running, keyed_scan
+from sensorkit.plans.scan import Running, keyed_scan, plan_chunks
 
 
 def keyed_timer_log(df: DataFrame, delay_ms: int = 5000, key: str = "id", order: str = "seq",
@@ -40,14 +40,15 @@ def event_timer_log(df: DataFrame, delay_s: int = 10, watermark_delay_s: int = 0
     Output: kind ('register', 'delete', 'fire'), key, seq (the registering row for
     'register' and 'fire', the deleting row for 'delete'), timer_ms.
     """
-    seen = keyed_scan(df, [], [order], [Running("_seen", "max", F.col(time), inclusive=False)], rows=rows)
+    chunks = plan_chunks(df, order, rows)
+    seen = keyed_scan(df, [], [order], [Running("_seen", "max", F.col(time), inclusive=False)], chunking=chunks)
     wm_ms = (F.col("_seen") - F.lit(watermark_delay_s)) * F.lit(1000)
     timer_ms = (F.col(time) + F.lit(delay_s)) * F.lit(1000)
     base = seen.select(key, order, timer_ms.alias("timer_ms"), wm_ms.alias("_wm_ms"))
     linked = keyed_scan(base, [key], [order], [
         Running("_next_wm_ms", "lead", F.col("_wm_ms")),
         Running("_next_seq", "lead", F.col(order)),
-    ], rows=rows)
+    ], chunking=chunks)
     fired = F.col("_next_seq").isNull() | (F.col("_next_wm_ms") >= F.col("timer_ms"))
     registers = linked.select(F.lit("register").alias("kind"), key, F.col(order).alias("seq"), "timer_ms")
     fires = linked.where(fired).select(F.lit("fire").alias("kind"), key, F.col(order).alias("seq"), "timer_ms")

@@ -38,12 +38,16 @@ class Running:
       ``sum`` / ``count``: running sum of ``value`` / running number of rows.
       ``lag`` / ``lead``: ``value`` of the previous / next row of the key, null at the ends.
       ``first``: ``value`` of the key's first row.
+
+    With ``whole`` a ``max`` / ``min`` / ``sum`` / ``count`` covers all rows of the key
+    instead of the rows up to this one.
     """
 
     name: str
     kind: str
     value: Column | None = None
     inclusive: bool = True
+    whole: bool = False
 
 
 def rows_per_chunk(df: DataFrame, override: int | None = None) -> int:
@@ -53,19 +57,21 @@ def rows_per_chunk(df: DataFrame, override: int | None = None) -> int:
     return int(conf) if conf else DEFAULT_ROWS_PER_CHUNK
 
 
-def _frame(w, inclusive: bool):
-    return w.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+def _frame(w, spec: Running):
+    if spec.whole:
+        return w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return w.rowsBetween(Window.unboundedPreceding, Window.currentRow if spec.inclusive else -1)
 
 
 def _local(spec: Running, w) -> Column:
     if spec.kind == "max":
-        return F.max(spec.value).over(_frame(w, spec.inclusive))
+        return F.max(spec.value).over(_frame(w, spec))
     if spec.kind == "min":
-        return F.min(spec.value).over(_frame(w, spec.inclusive))
+        return F.min(spec.value).over(_frame(w, spec))
     if spec.kind == "sum":
-        return F.sum(spec.value).over(_frame(w, spec.inclusive))
+        return F.sum(spec.value).over(_frame(w, spec))
     if spec.kind == "count":
-        return F.count(F.lit(1)).over(_frame(w, spec.inclusive))
+        return F.count(F.lit(1)).over(_frame(w, spec))
     if spec.kind == "lag":
         return F.lag(spec.value).over(w)
     if spec.kind == "lead":
@@ -93,6 +99,10 @@ def _summary(spec: Running, order_key: Column) -> Column:
 
 def _carry(spec: Running, col: str, ws) -> Column:
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
+    if spec.whole:
+        everything = ws.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        agg = {"max": F.max, "min": F.min, "sum": F.sum, "count": F.sum}[spec.kind]
+        return agg(col).over(everything)
     if spec.kind == "max":
         return F.max(col).over(before)
     if spec.kind == "min":
@@ -110,6 +120,8 @@ def _carry(spec: Running, col: str, ws) -> Column:
 
 def _combine(spec: Running, local: Column, carry: Column, first_in_chunk: Column,
              last_in_chunk: Column) -> Column:
+    if spec.whole:
+        return carry
     if spec.kind == "max":
         return F.greatest(local, carry)
     if spec.kind == "min":
