@@ -5,6 +5,7 @@ Prefer column expressions; these run Python over Arrow batches, never row by row
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -65,3 +66,47 @@ def grouped_fold(df: DataFrame, keys: list[str], order: str, fold: Callable[[pd.
         return fold(pdf.sort_values(order, kind="stable").reset_index(drop=True))
 
     return df.groupBy(*keys).applyInPandas(run, schema)
+
+
+def mergeable_aggregate(df: DataFrame, keys: list[str], value: str, create: Callable[[], object],
+                        add: Callable[[object, object], object], merge: Callable[[object, object], object],
+                        result: Callable[[object], object], result_type: T.DataType | None = None) -> DataFrame:
+    """A user aggregate given as accumulator functions, with map-side combining.
+
+    Each task folds its rows into one accumulator per key (``create``, ``add``); the partial
+    accumulators are shuffled by key and combined (``merge``) before ``result`` turns them
+    into the output. A hot key therefore sends one partial per task, not all its rows.
+    Accumulators travel as pickled bytes. Output: keys, ``result`` (a double unless
+    ``result_type`` says otherwise).
+    """
+    key_fields = [f for f in df.schema.fields if f.name in keys]
+    partial_schema = T.StructType([*key_fields, T.StructField("_acc", T.BinaryType())])
+
+    def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        accs: dict = {}
+        for batch in batches:
+            for key_values, group in batch.groupby(keys, sort=False, dropna=False):
+                k = key_values if isinstance(key_values, tuple) else (key_values,)
+                acc = accs.get(k)
+                if acc is None:
+                    acc = create()
+                for v in group[value].tolist():
+                    acc = add(acc, v)
+                accs[k] = acc
+        if accs:
+            frame = pd.DataFrame([list(k) for k in accs], columns=keys)
+            frame["_acc"] = [pickle.dumps(a) for a in accs.values()]
+            yield frame
+
+    out_schema = T.StructType([*key_fields, T.StructField("result", result_type or T.DoubleType())])
+
+    def combine(pdf: pd.DataFrame) -> pd.DataFrame:
+        acc = create()
+        for blob in pdf["_acc"].tolist():
+            acc = merge(acc, pickle.loads(blob))
+        row = {k: [pdf[k].iloc[0]] for k in keys}
+        row["result"] = [result(acc)]
+        return pd.DataFrame(row)
+
+    return df.select(*keys, value).mapInPandas(partials, partial_schema).groupBy(*keys).applyInPandas(
+        combine, out_schema)

@@ -20,7 +20,17 @@ def _usable(readings: DataFrame) -> DataFrame:
     return readings.where(is_usable(F.col("temperature")))
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark) -> None:
+    """Stateful processors keep their state in RocksDB (spills to disk, checkpoints
+    incrementally); the setting applies to queries started afterwards."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+
+
 def _stateful(readings: DataFrame, processor, output_schema, time_mode: str = "None") -> DataFrame:
+    use_rocksdb_state(readings.sparkSession)
     return (_usable(readings).select("seq", "id", "timestamp", "temperature")
             .groupBy("id").transformWithStateInPandas(
                 statefulProcessor=processor, outputStructType=output_schema,
@@ -46,6 +56,7 @@ def retract_changelog(readings: DataFrame, output: str, checkpoint: str) -> Data
 
 def rising_alerts(readings: DataFrame, output: str, checkpoint: str, interval_ms: int = 10_000) -> DataStreamWriter:
     """Rising-temperature alerts with processing-time timers on the wall clock."""
+    use_rocksdb_state(readings.sparkSession)
     alerts = (_usable(readings).select("seq", "id", "temperature")
               .groupBy("id").transformWithStateInPandas(
                   statefulProcessor=P.RisingAlert(interval_ms), outputStructType=P.RISING_ALERT_OUTPUT,
@@ -56,6 +67,7 @@ def rising_alerts(readings: DataFrame, output: str, checkpoint: str, interval_ms
 def late_window_minimums(readings: DataFrame, output: str, checkpoint: str, size_s: int = 15, delay_s: int = 3,
                          lateness_s: int = 60) -> DataStreamWriter:
     """Three-tier late-data window job (on time, late update, too late) on a live stream."""
+    use_rocksdb_state(readings.sparkSession)
     held = f"{P.HOLD_BACK_MS // 1000} seconds"
     timed = (_usable(readings).select("seq", "id", "timestamp", "temperature")
              .withColumn("event_time", F.timestamp_seconds("timestamp")).withWatermark("event_time", held))
@@ -110,3 +122,48 @@ def topic_republish_csv(records: DataFrame, output: str, checkpoint: str, sensor
 def topic_republish_text(records: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
     """Every valid reading rendered as a reading text, ready for the output topic."""
     return to_epochs(reading_texts(records), output, checkpoint)
+
+
+def running_count(readings: DataFrame, output: str, checkpoint: str, order: str = "seq") -> DataStreamWriter:
+    """Global running count over arrival order, surviving restarts.
+
+    Each micro-batch numbers its own rows with the chunked scan and adds the total of all
+    earlier batches, so the counts of separate runs add up. Rows go to ``output/data`` and a
+    one-row cumulative total per batch to ``output/totals``; a batch reads only the totals
+    of earlier batches, and a replayed batch rewrites its own folders with the same numbers.
+    """
+    from sensorkit.operators.rolling import running_count as number
+
+    data, totals = f"{output}/data", f"{output}/totals"
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        before = 0
+        if epoch_id > 0:
+            earlier = spark.read.schema("total long, _epoch long").parquet(totals)
+            before = earlier.where(F.col("_epoch") < epoch_id).agg(F.max("total")).first()[0] or 0
+        counted = number(batch.select(order)).select(order, (F.col("count") + F.lit(before)).alias("count"))
+        counted.write.mode("overwrite").parquet(f"{data}/_epoch={epoch_id}")
+        written = spark.read.parquet(f"{data}/_epoch={epoch_id}").count()
+        spark.createDataFrame([(before + written,)], "total long").write.mode("overwrite").parquet(
+            f"{totals}/_epoch={epoch_id}")
+
+    return readings.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+
+
+def parse_landed_files(lines: DataFrame, output: str, quarantine: str, checkpoint: str) -> DataStreamWriter:
+    """Landed CSV reading files to a typed table, and lines that do not parse, with file,
+    line number and reason, to a quarantine folder. A file is read once, also after a restart."""
+    from sensorkit.functions.parse import parse_readings
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        batch.persist()
+        try:
+            valid, rejected = parse_readings(batch.dropDuplicates(["file", "line_no"]), "line",
+                                             keep=("file", "line_no"))
+            valid.write.mode("overwrite").parquet(f"{output}/_epoch={epoch_id}")
+            rejected.write.mode("overwrite").parquet(f"{quarantine}/_epoch={epoch_id}")
+        finally:
+            batch.unpersist()
+
+    return lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)

@@ -6,13 +6,12 @@ query reads only new files, and a file delivered again under the same name is sk
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorkit import schema
+from sensorkit.sources.files import _relative, lines_of_files
 
 
 def landed_table_stream(spark: SparkSession, folder: str, table_schema: T.StructType = schema.READINGS_TABLE,
@@ -24,11 +23,6 @@ def landed_table_stream(spark: SparkSession, folder: str, table_schema: T.Struct
     return reader.parquet(folder)
 
 
-def _relative(path_col, folder: str):
-    bare = folder.removeprefix("file:").rstrip("/")
-    return F.regexp_extract(path_col, re.escape(bare) + "/(.*)$", 1)
-
-
 def landed_lines_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Lines of text files landed in ``folder``: file (path relative to the folder), line_no
     (1-based) and line exactly as stored, carriage returns and spaces included.
@@ -43,14 +37,6 @@ def landed_lines_stream(spark: SparkSession, folder: str, files_per_batch: int |
     return lines_of_files(raw)
 
 
-def lines_of_files(files: DataFrame, content: str = "value") -> DataFrame:
-    """Split whole-file rows (file, content) into (file, line_no, line)."""
-    pieces = F.split(F.col(content), "\n", -1)
-    trimmed = F.when(F.element_at(pieces, -1) == "", F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
-    return (files.select("file", F.posexplode(trimmed).alias("_pos", "line"))
-            .select("file", (F.col("_pos") + 1).cast("long").alias("line_no"), "line"))
-
-
 def kafka_topic_stream(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest",
                        max_offsets_per_trigger: int | None = None) -> DataFrame:
     """A Kafka topic as records with the schema of ``sensorkit.schema.TOPIC_RECORD``.
