@@ -555,3 +555,16 @@ FROM readings WHERE {USABLE}
 def event_timer_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-time timers ten seconds after each reading, replacing the sensor's previous one."""
     return timers.event_timer_log(_usable(spark, data_dir), 10)
+
+
+def late_side_output_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings that arrive after the 15 s window's 60 s lateness (3 s watermark), unchanged."""
+    return late.late_side_output(_usable(spark, data_dir), 15, 3, 60)
+
+
+LATE_SIDE_OUTPUT_ROWS_SQL = f"""
+WITH t AS (SELECT *, timestamp - ((timestamp % 15) + 15) % 15 AS ws,
+                  max(timestamp) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3 AS wm
+           FROM readings WHERE {USABLE})
+SELECT seq, id, timestamp, temperature, proc_time FROM t WHERE wm >= ws + 15 + 60
+"""
