@@ -136,31 +136,33 @@ def test_rising_alert(spark, rows, step):
 
 
 def late_model(rows, size=15, delay=3, lateness=60):
+    """Sequential three-tier model: on-time results from on-time rows only; late updates see
+    on-time and earlier late rows of their window."""
     out = set()
     seen = None
-    windows_state = {}
+    on_time = {}
+    accepted = {}
     for seq, (k, t, v) in enumerate(rows, start=1):
         ts = 1_000 + t
         wm = None if seen is None else seen - delay
         start = ts - ts % size
         end = start + size
         key = (k, start)
+        cand = (v, seq, ts)
         if wm is None or wm < end:
-            best, at = windows_state.get(key, (None, None))
-            cand = (v, seq, ts)
-            windows_state[key] = (cand if best is None or cand < best else best, seq)
+            best, _ = on_time.get(key, (None, None))
+            on_time[key] = (cand if best is None or cand < best else best, seq)
+            prev = accepted.get(key)
+            accepted[key] = cand if prev is None or cand < prev else prev
         elif wm < end + lateness:
-            best, at = windows_state.get(key, (None, None))
-            cand = (v, seq, ts)
-            best = cand if best is None or cand < best else best
-            windows_state[key] = (best, at)
-            out.add(("late_update", k, start, seq, best[1]))
+            prev = accepted.get(key)
+            accepted[key] = cand if prev is None or cand < prev else prev
+            out.add(("late_update", k, start, seq, accepted[key][1]))
         else:
             out.add(("too_late", k, start, seq, seq))
         seen = ts if seen is None else max(seen, ts)
-    for (k, start), (best, at) in windows_state.items():
-        if at is not None:
-            out.add(("on_time", k, start, at, best[1]))
+    for (k, start), (best, at) in on_time.items():
+        out.add(("on_time", k, start, at, best[1]))
     return out
 
 
