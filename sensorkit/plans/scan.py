@@ -18,10 +18,9 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CHUNK = "_chunk"
 DEFAULT_ROWS_PER_CHUNK = 4_000_000
@@ -179,8 +178,17 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[str], specs: list[Run
         w = Window.partitionBy(*keys).orderBy(*order_cols) if keys else Window.orderBy(*order_cols)
         return df.select("*", *[_local(s, w).alias(s.name) for s in specs])
 
+    # Keys are replaced by (value or a typed default, is-null flag) so that null keys stay one
+    # group while every partitioning column is non-null: the window, the summary and the
+    # join then share one hash partitioning and the large side is shuffled once.
     dfc = df.withColumn(CHUNK, chunking.expr())
-    part = [*keys, CHUNK]
+    part = []
+    for i, k in enumerate(keys):
+        dfc = (dfc.withColumn(f"_kv{i}", F.coalesce(F.col(k), _default(df.schema[k].dataType)))
+               .withColumn(f"_kn{i}", F.col(k).isNull()))
+        part += [f"_kv{i}", f"_kn{i}"]
+    group = list(part)
+    part.append(CHUNK)
     wl = Window.partitionBy(*part).orderBy(*order_cols)
     local = dfc.select(
         "*",
@@ -190,16 +198,27 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[str], specs: list[Run
     )
     order_key = F.struct(*order_cols)
     summary = dfc.groupBy(*part).agg(*[_summary(s, order_key).alias(f"_s_{s.name}") for s in specs])
-    ws = Window.partitionBy(*keys).orderBy(CHUNK) if keys else Window.orderBy(CHUNK)
+    ws = Window.partitionBy(*group).orderBy(CHUNK) if group else Window.orderBy(CHUNK)
     carry = summary.select(*part, *[_carry(s, f"_s_{s.name}", ws).alias(f"_c_{s.name}") for s in specs])
-    cond = reduce(lambda a, b: a & b, [local[c].eqNullSafe(carry[c]) for c in part])
-    joined = local.join(carry, cond, "left")
-    out = joined.select(
-        *[local[c] for c in df.columns],
-        *[_combine(s, local[f"_l_{s.name}"], carry[f"_c_{s.name}"], local["_first_in_chunk"],
-                   local["_last_in_chunk"]).alias(s.name) for s in specs],
+    joined = local.join(carry, part, "left")
+    return joined.select(
+        *df.columns,
+        *[_combine(s, F.col(f"_l_{s.name}"), F.col(f"_c_{s.name}"), F.col("_first_in_chunk"),
+                   F.col("_last_in_chunk")).alias(s.name) for s in specs],
     )
-    return out
+
+
+def _default(data_type: T.DataType) -> Column:
+    """A non-null stand-in of the given type (only paired with an is-null flag)."""
+    if isinstance(data_type, T.StringType):
+        return F.lit("")
+    if isinstance(data_type, T.BooleanType):
+        return F.lit(False)
+    if isinstance(data_type, T.BinaryType):
+        return F.lit(bytearray())
+    if isinstance(data_type, (T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType)):
+        return F.lit(0).cast(data_type)
+    raise TypeError(f"unsupported key type {data_type.simpleString()}")
 
 
 def global_rank(df: DataFrame, order: list[str], name: str = "rank", partitions: int | None = None) -> DataFrame:
