@@ -39,11 +39,14 @@ def rising_temp_alert(df: DataFrame, interval_seconds: float = 10.0, key: str =
     last); then a rise with no deadline pending arms ``clock + interval``, and a fall clears a
     pending deadline; ``last`` always advances. Deadlines pending at the end of input fire.
 
-    Plan: the previous value and the next row's clock come from a keyed scan. Every fall
-    clears the deadline, so the rows between two falls ("runs") are independent; a keyed
-    running count of falls numbers the runs, and each run is folded on its own with the
-    JVM-side ``aggregate`` higher-order function. The pending deadline left at a run's end is
-    settled by the clock of the next run's first row, or fires at the end of input.
+    Plan: a keyed scan gives each row its previous value and next row's clock, and a second
+    one numbers the runs between falls (every fall clears the deadline, so runs are
+    independent). Within a run only rises can arm; a deadline that passes at an equal reading
+    emits the same (deadline, level) as it would at the next rise or at the run's end, so
+    only the rises of a run are collected and folded with the JVM-side ``aggregate``
+    function. A partial aggregate per run gives the run's final level and the clock of the
+    next run's first row, which settles the deadline left at the run's end (or the end of
+    input fires it). A stuck sensor's equal readings are never collected.
     Output: key, alert_time (timestamp), last_temp.
     """
     step = int(round(interval_seconds * 1_000_000))
@@ -60,30 +63,26 @@ def rising_temp_alert(df: DataFrame, interval_seconds: float = 10.0, key: str =
         F.when(F.col(value) < prev, 1).otherwise(0).alias("_fall"),
     )
     runs = keyed_scan(flagged, [key], [order], [Running("_run", "sum", F.col("_fall"))], chunking=chunks)
-    item = F.struct(F.col(order).alias("o"), F.col("_c").alias("c"), F.col(value).alias("v"),
-                    F.col("_last_before").alias("prev"), F.col("_rise").alias("rise"),
-                    F.col("_next_c").alias("next_c"))
-    grouped = runs.groupBy(key, "_run").agg(F.array_sort(F.collect_list(item)).alias("_rows"))
+    ends = runs.groupBy(key, "_run").agg(F.max_by("_next_c", order).alias("_end_next_c"),
+                                         F.max_by(value, order).alias("_level"))
+    item = F.struct(F.col(order).alias("o"), F.col("_c").alias("c"), F.col("_last_before").alias("prev"))
+    rises = (runs.where(F.col("_rise")).groupBy(key, "_run")
+             .agg(F.array_sort(F.collect_list(item)).alias("_rises")))
 
     def merge(acc, x):
         fires = acc["pending"].isNotNull() & (acc["pending"] < x["c"])
         alerts = F.when(fires, F.array_append(acc["alerts"], F.struct(acc["pending"].alias("d"),
                                                                       x["prev"].alias("last"))))
         alerts = alerts.otherwise(acc["alerts"])
-        pending = F.when(fires, F.lit(None).cast("long")).otherwise(acc["pending"])
-        pending = F.when(x["rise"] & pending.isNull(), x["c"] + F.lit(step)).otherwise(pending)
-        return F.struct(pending.alias("pending"), alerts.alias("alerts"), x["v"].alias("last"),
-                        x["next_c"].alias("next_c"))
-
-    def finish(acc):
-        settle = acc["pending"].isNotNull() & (acc["next_c"].isNull() | (acc["pending"] < acc["next_c"]))
-        return F.when(settle, F.array_append(acc["alerts"], F.struct(acc["pending"].alias("d"),
-                                                                     acc["last"].alias("last"))))\
-            .otherwise(acc["alerts"])
-
-    start = F.struct(F.lit(None).cast("long").alias("pending"),
-                     F.array().cast(T.ArrayType(_ALERT)).alias("alerts"),
-                     F.lit(None).cast("double").alias("last"), F.lit(None).cast("long").alias("next_c"))
-    folded = grouped.select(key, F.explode(F.aggregate("_rows", start, merge, finish)).alias("_a"))
-    return folded.select(key, F.timestamp_micros(F.col("_a.d")).alias("alert_time"),
-                         F.col("_a.last").alias("last_temp"))
+        pending = F.when(fires | acc["pending"].isNull(), x["c"] + F.lit(step)).otherwise(acc["pending"])
+        return F.struct(pending.alias("pending"), alerts.alias("alerts"))
+
+    start = F.struct(F.lit(None).cast("long").alias("pending"), F.array().cast(T.ArrayType(_ALERT)).alias("alerts"))
+    folded = rises.join(ends, [key, "_run"]).select(key, "_end_next_c", "_level",
+                                                     F.aggregate("_rises", start, merge).alias("_acc"))
+    pending = F.col("_acc.pending")
+    settle = pending.isNotNull() & (F.col("_end_next_c").isNull() | (pending < F.col("_end_next_c")))
+    alerts = F.when(settle, F.array_append("_acc.alerts", F.struct(pending.alias("d"), F.col("_level").alias("last"))))
+    alerts = alerts.otherwise(F.col("_acc.alerts"))
+    return (folded.select(key, F.explode(alerts).alias("_a"))
+            .select(key, F.timestamp_micros(F.col("_a.d")).alias("alert_time"), F.col("_a.last").alias("last_temp")))
