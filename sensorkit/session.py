@@ -34,12 +34,6 @@ def build_session(app_name: str = "sensorkit", master: str | None = None,
     return builder.getOrCreate()
 
 
-def apply_job_conf(spark: SparkSession) -> None:
-    """Pin the settings jobs depend on in an existing session."""
-    for key in ("spark.sql.session.timeZone", "spark.sql.adaptive.enabled"):
-        spark.conf.set(key, DEFAULT_CONF[key])
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The folder all executors can reach, as named by ``spark.checkpoint.dir``.
 

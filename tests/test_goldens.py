@@ -21,7 +21,7 @@ SENSOR_LINES = [
     "sensor_1,1547718212,37.1",
 ]
 
-TEXT_LINES = ["hello world", "hello flink", "hello spark", "hello scala", "how are you", "fine thank you",
+TEXT_LINES = ["hello world", "hello river", "hello stream", "hello table", "how are you", "fine thank you",
               "and you"]
 
 BASE = 1547718000
