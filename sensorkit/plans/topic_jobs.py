@@ -72,6 +72,24 @@ def topic_filter_republish(spark: SparkSession, data_dir: str, sensor: str = "se
     return filtered_csv(read_topic(spark, data_dir), sensor)
 
 
+# Valid topic readings, as in PARSE_TOPIC_READINGS_SQL, rendered as messages. DuckDB renders
+# these test temperatures (one or two decimals, below 10^7) as Java does.
+_VALID_TOPIC_SQL = PARSE_TOPIC_READINGS_SQL
+
+TOPIC_FILTER_REPUBLISH_SQL = f"""
+SELECT partition, "offset", id || ',' || CAST(temperature AS VARCHAR) AS value
+FROM ({_VALID_TOPIC_SQL}) WHERE id = 'sensor_6'
+"""
+
+
 def topic_reformat_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid message rendered as a reading text: partition, offset, value."""
     return reading_texts(read_topic(spark, data_dir))
+
+
+TOPIC_REFORMAT_REPUBLISH_SQL = f"""
+SELECT partition, "offset",
+       'SensorReading(id=' || id || ', timestamp=' || CAST(timestamp AS VARCHAR) || ', temperature='
+         || CAST(temperature AS VARCHAR) || ')' AS value
+FROM ({_VALID_TOPIC_SQL})
+"""

@@ -176,3 +176,41 @@ def test_three_tier_late_data(spark, rows):
 
     for result in chunked(spark, run):
         assert result == late_model(rows)
+
+
+def timer_model(rows, delay_s=10):
+    """Sequential event-time timers: before each reading, timers at or below the watermark
+    (largest earlier event time) fire; then the key's pending timer is deleted and a new one
+    registered at (time + delay) seconds, in milliseconds."""
+    out, pending, stored, seen = set(), {}, {}, None
+    for seq, (k, t, _) in enumerate(rows, start=1):
+        ts = 1_000 + t
+        if seen is not None:
+            for (key, reg), when in list(pending.items()):
+                if when <= seen * 1000:
+                    out.add(("fire", key, reg, when))
+                    del pending[(key, reg)]
+        old = stored.get(k)
+        if old is not None and old in pending:
+            out.add(("delete", k, seq, pending.pop(old)))
+        pending[(k, seq)] = (ts + delay_s) * 1000
+        stored[k] = (k, seq)
+        out.add(("register", k, seq, (ts + delay_s) * 1000))
+        seen = ts if seen is None else max(seen, ts)
+    for (key, reg), when in pending.items():
+        out.add(("fire", key, reg, when))
+    return out
+
+
+@SETTINGS
+@given(rows=readings_lists)
+def test_event_timer_log(spark, rows):
+    from sensorkit.operators import timers
+
+    df = frame(spark, rows)
+
+    def run():
+        return {(r.kind, r.id, r.seq, r.timer_ms) for r in timers.event_timer_log(df, 10).collect()}
+
+    for result in chunked(spark, run):
+        assert result == timer_model(rows)
