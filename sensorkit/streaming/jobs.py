@@ -167,3 +167,12 @@ def parse_landed_files(lines: DataFrame, output: str, quarantine: str, checkpoin
             batch.unpersist()
 
     return lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+
+
+def timer_log(readings: DataFrame, output: str, checkpoint: str, delay_ms: int = 5000) -> DataStreamWriter:
+    """Element rows and processing-time timer firings per sensor, on the wall clock."""
+    use_rocksdb_state(readings.sparkSession)
+    out = (_usable(readings).select("seq", "id").groupBy("id").transformWithStateInPandas(
+        statefulProcessor=P.TimerLog(delay_ms), outputStructType=P.TIMER_LOG_OUTPUT,
+        outputMode="Append", timeMode="ProcessingTime"))
+    return to_epochs(out, output, checkpoint)

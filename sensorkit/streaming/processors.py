@@ -286,3 +286,35 @@ class LateWindowMin(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+TIMER_LOG_OUTPUT = T.StructType([
+    T.StructField("kind", T.StringType()), T.StructField("id", T.StringType()),
+    T.StructField("seq", T.LongType()), T.StructField("id_length", T.IntegerType()),
+    T.StructField("fire_ms", T.LongType()),
+])
+
+
+class TimerLog(StatefulProcessor):
+    """Per reading, an 'element' row with the id's length and a processing-time timer
+    ``delay_ms`` after the batch clock; each firing is logged as a 'timer' row. Timers of
+    one key at the same time collapse into one firing."""
+
+    def __init__(self, delay_ms: int = 5000):
+        self.delay_ms = delay_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        frame = _rows(rows, "seq")
+        self.handle.registerTimer(timerValues.getCurrentProcessingTimeInMs() + self.delay_ms)
+        yield pd.DataFrame({"kind": "element", "id": key[0], "seq": frame["seq"],
+                            "id_length": len(key[0]), "fire_ms": None})
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield pd.DataFrame({"kind": ["timer"], "id": [key[0]], "seq": [None], "id_length": [None],
+                            "fire_ms": [expiredTimerInfo.getExpiryTimeInMs()]})
+
+    def close(self) -> None:
+        pass

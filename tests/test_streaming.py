@@ -144,3 +144,35 @@ def test_late_window_stream_one_reading_per_batch(spark):
         ("on_time", "sensor_1", 225, 228, 2.23), ("on_time", "sensor_1", 315, 328, 2.23),
         ("too_late", "sensor_1", 195, 204, 1.8),
     }
+
+
+def test_timer_log_stream_fires_every_key(spark, small_dir):
+    import time
+
+    work = tempfile.mkdtemp(prefix="sensorkit-timer-test-")
+    landing, out, ckpt = f"{work}/landing", f"{work}/out", f"{work}/ckpt"
+    readings = usable_readings(read_readings(spark, small_dir))
+    readings.coalesce(1).write.parquet(landing)
+    query = jobs.timer_log(landed_table_stream(spark, landing, files_per_batch=None), out, ckpt,
+                           delay_ms=1000).trigger(processingTime="1 second").start()
+    try:
+        deadline = time.time() + 120
+        keys = readings.select("id").distinct().count()
+        while time.time() < deadline:
+            time.sleep(2)
+            try:
+                rows = appended(spark, out, processors.TIMER_LOG_OUTPUT)
+                if rows.where("kind = 'timer'").select("id").distinct().count() == keys:
+                    break
+            except Exception as error:
+                if "PATH_NOT_FOUND" not in str(error) and "UNABLE_TO_INFER" not in str(error):
+                    raise
+        while query.status["isTriggerActive"]:
+            time.sleep(0.1)
+    finally:
+        query.stop()
+    rows = appended(spark, out, processors.TIMER_LOG_OUTPUT)
+    elements = rows.where("kind = 'element'")
+    assert elements.count() == readings.count()
+    assert elements.where(F.col("id_length") != F.length("id")).count() == 0
+    assert rows.where("kind = 'timer'").select("id").distinct().count() == keys
