@@ -176,3 +176,8 @@ def timer_log(readings: DataFrame, output: str, checkpoint: str, delay_ms: int =
         statefulProcessor=P.TimerLog(delay_ms), outputStructType=P.TIMER_LOG_OUTPUT,
         outputMode="Append", timeMode="ProcessingTime"))
     return to_epochs(out, output, checkpoint)
+
+
+def history_lists(readings: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
+    """Per-sensor list state of all temperatures; each micro-batch emits the changed lengths."""
+    return to_epochs(_stateful(readings, P.HistoryList(), P.HISTORY_OUTPUT), output, checkpoint)

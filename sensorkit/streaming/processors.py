@@ -318,3 +318,30 @@ class TimerLog(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+HISTORY_OUTPUT = T.StructType([
+    T.StructField("id", T.StringType()), T.StructField("n", T.LongType()),
+    T.StructField("last_temp", T.DoubleType()),
+])
+
+
+class HistoryList(StatefulProcessor):
+    """Per-key list state that appends every reading's temperature in arrival order; after
+    each micro-batch a key emits the list's length and its newest value. The list itself
+    stays in the state store (appends never rewrite it)."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.temps = handle.getListState("temps", "temp double")
+        self.size = handle.getValueState("size", "n long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        frame = _rows(rows, "seq")
+        values = frame["temperature"].tolist()
+        self.temps.appendList([(v,) for v in values])
+        n = (int(self.size.get()[0]) if self.size.exists() else 0) + len(values)
+        self.size.update((n,))
+        yield pd.DataFrame({"id": [key[0]], "n": [n], "last_temp": [values[-1]]})
+
+    def close(self) -> None:
+        pass

@@ -176,3 +176,13 @@ def test_timer_log_stream_fires_every_key(spark, small_dir):
     assert elements.count() == readings.count()
     assert elements.where(F.col("id_length") != F.length("id")).count() == 0
     assert rows.where("kind = 'timer'").select("id").distinct().count() == keys
+
+
+def test_history_list_state_across_restart(spark, small_dir):
+    from sensorkit.operators.rolling import keyed_history
+
+    out = _two_runs(spark, small_dir, jobs.history_lists)
+    final = latest_updates(spark, out, processors.HISTORY_OUTPUT, ["id"])
+    expected = keyed_history(usable_readings(read_readings(spark, small_dir)))
+    same_rows([(r.id, r.n, r.last_temp) for r in final.collect()],
+              [(r.id, r.n, r.temps[-1]) for r in expected.collect()])
