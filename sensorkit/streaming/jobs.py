@@ -181,3 +181,15 @@ def timer_log(readings: DataFrame, output: str, checkpoint: str, delay_ms: int =
 def history_lists(readings: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
     """Per-sensor list state of all temperatures; each micro-batch emits the changed lengths."""
     return to_epochs(_stateful(readings, P.HistoryList(), P.HISTORY_OUTPUT), output, checkpoint)
+
+
+def band_maps(readings: DataFrame, output: str, checkpoint: str, clear_each: bool = True) -> DataStreamWriter:
+    """Per-sensor map state by temperature band (read, write, optional clear per reading)."""
+    from sensorkit.operators.routing import band_split
+
+    use_rocksdb_state(readings.sparkSession)
+    banded = band_split(_usable(readings)).select("seq", "id", "band", "temperature")
+    out = banded.groupBy("id").transformWithStateInPandas(
+        statefulProcessor=P.BandMap(clear_each), outputStructType=P.MAP_STATE_OUTPUT,
+        outputMode="Append", timeMode="None")
+    return to_epochs(out, output, checkpoint)

@@ -345,3 +345,40 @@ class HistoryList(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+MAP_STATE_OUTPUT = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
+    T.StructField("band", T.StringType()), T.StructField("temperature", T.DoubleType()),
+    T.StructField("previous", T.DoubleType()), T.StructField("entries", T.LongType()),
+])
+
+
+class BandMap(StatefulProcessor):
+    """Per-key map state from temperature band to the band's latest temperature. Each reading
+    reads its band's entry, writes its own value and, with ``clear_each``, clears the map;
+    it emits the value read and the number of entries afterwards."""
+
+    def __init__(self, clear_each: bool = True):
+        self.clear_each = clear_each
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.bands = handle.getMapState("bands", "band string", "temp double")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        frame = _rows(rows, "seq")
+        entries = {k[0]: v[0] for k, v in self.bands.iterator()} if self.bands.exists() else {}
+        out = []
+        for seq, band, temp in zip(frame["seq"].tolist(), frame["band"].tolist(), frame["temperature"].tolist()):
+            previous = entries.get(band)
+            entries[band] = temp
+            if self.clear_each:
+                entries = {}
+            out.append((seq, key[0], band, temp, previous, len(entries)))
+        self.bands.clear()
+        for band, temp in entries.items():
+            self.bands.updateValue((band,), (temp,))
+        yield pd.DataFrame(out, columns=[f.name for f in MAP_STATE_OUTPUT.fields])
+
+    def close(self) -> None:
+        pass

@@ -186,3 +186,15 @@ def test_history_list_state_across_restart(spark, small_dir):
     expected = keyed_history(usable_readings(read_readings(spark, small_dir)))
     same_rows([(r.id, r.n, r.last_temp) for r in final.collect()],
               [(r.id, r.n, r.temps[-1]) for r in expected.collect()])
+
+
+def test_map_state_across_restart(spark, small_dir):
+    from sensorkit.operators.rolling import keyed_map_state
+    from sensorkit.operators.routing import band_split
+
+    banded = band_split(usable_readings(read_readings(spark, small_dir)))
+    for clear_each in (False, True):
+        out = _two_runs(spark, small_dir, lambda s, o, c: jobs.band_maps(s, o, c, clear_each))
+        expected = keyed_map_state(banded, map_key="band", clear_each=clear_each)
+        same_rows([tuple(r) for r in appended(spark, out, processors.MAP_STATE_OUTPUT).collect()],
+                  [tuple(r) for r in expected.collect()])
