@@ -9,7 +9,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every sensorkit job relies on: UTC times, adaptive execution (runtime re-planning,
-# partition coalescing, skew-join splitting) and ANSI arithmetic.
+# partition coalescing, skew-join splitting), ANSI arithmetic, RocksDB state for stateful
+# streams, and removal of checkpoint files once their DataFrames are gone.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +19,7 @@ DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.unix.domain.socket.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
