@@ -167,8 +167,9 @@ def test_timer_log_stream_fires_every_key(spark, small_dir):
             except Exception as error:
                 if "PATH_NOT_FOUND" not in str(error) and "UNABLE_TO_INFER" not in str(error):
                     raise
-        while query.status["isTriggerActive"]:
-            time.sleep(0.1)
+        settle_by = time.time() + 20
+        while query.status["isTriggerActive"] and time.time() < settle_by:
+            time.sleep(0.05)
     finally:
         query.stop()
     rows = appended(spark, out, processors.TIMER_LOG_OUTPUT)
