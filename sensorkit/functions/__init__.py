@@ -1,10 +1,12 @@
 """Column expressions shared by the operators."""
 
 from sensorkit.functions.numbers import integer_text, is_usable, java_text
-from sensorkit.functions.parse import parse_readings, reading_fields
+from sensorkit.functions.parse import is_valid_line, parse_readings, reading_fields, reject_reason
 from sensorkit.functions.text import code_points, split_dropping_trailing, starts_with, trim_white
+from sensorkit.functions.time import event_time, with_event_time, with_processing_time
 
 __all__ = [
-    "code_points", "integer_text", "is_usable", "java_text", "parse_readings",
-    "reading_fields", "split_dropping_trailing", "starts_with", "trim_white",
+    "code_points", "event_time", "integer_text", "is_usable", "is_valid_line", "java_text", "parse_readings",
+    "reading_fields", "reject_reason", "split_dropping_trailing", "starts_with", "trim_white", "with_event_time",
+    "with_processing_time",
 ]
