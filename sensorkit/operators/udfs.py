@@ -13,6 +13,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from sensorkit.session import expose_package
+
 
 def map_with_lifecycle(df: DataFrame, fn: Callable[[pd.DataFrame, dict], pd.DataFrame], schema: T.StructType | str,
                        setup: Callable[[dict], None] | None = None,
@@ -36,6 +38,7 @@ def map_with_lifecycle(df: DataFrame, fn: Callable[[pd.DataFrame, dict], pd.Data
             if teardown:
                 teardown(ctx)
 
+    expose_package(df.sparkSession)
     return df.mapInPandas(run, schema)
 
 
@@ -65,6 +68,7 @@ def grouped_fold(df: DataFrame, keys: list[str], order: str, fold: Callable[[pd.
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         return fold(pdf.sort_values(order, kind="stable").reset_index(drop=True))
 
+    expose_package(df.sparkSession)
     return df.groupBy(*keys).applyInPandas(run, schema)
 
 
@@ -108,5 +112,6 @@ def mergeable_aggregate(df: DataFrame, keys: list[str], value: str, create: Call
         row["result"] = [result(acc)]
         return pd.DataFrame(row)
 
+    expose_package(df.sparkSession)
     return df.select(*keys, value).mapInPandas(partials, partial_schema).groupBy(*keys).applyInPandas(
         combine, out_schema)

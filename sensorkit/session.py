@@ -61,3 +61,17 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def expose_package(spark: SparkSession) -> None:
+    """Let Python workers (user functions, stateful processors, batch writers) import
+    sensorkit from the folder this process imports it from, whatever their working folder.
+
+    On a cluster whose nodes do not share that folder, install the package on the nodes or
+    ship it with ``--py-files`` instead; an unused path does no harm.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        env["PYTHONPATH"] = os.pathsep.join([root, *paths])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sensorkit.functions.numbers import is_usable
+from sensorkit.session import expose_package
 from sensorkit.operators.words import tokenize, word_count
 from sensorkit.plans.topic_jobs import filtered_csv, ingest_raw, parse_records, reading_texts
 from sensorkit.streaming import processors as P
@@ -25,8 +26,10 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 def use_rocksdb_state(spark) -> None:
     """Stateful processors keep their state in RocksDB (spills to disk, checkpoints
-    incrementally); the setting applies to queries started afterwards."""
+    incrementally); the setting applies to queries started afterwards. Their Python workers
+    are also told where to import sensorkit from."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    expose_package(spark)
 
 
 def _stateful(readings: DataFrame, processor, output_schema, time_mode: str = "None") -> DataFrame:
@@ -111,6 +114,7 @@ def topic_parse(records: DataFrame, output: str, rejects: str, checkpoint: str)
         finally:
             batch.unpersist()
 
+    expose_package(records.sparkSession)
     return records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
 
 
@@ -148,6 +152,7 @@ def running_count(readings: DataFrame, output: str, checkpoint: str, order: str
         spark.createDataFrame([(before + written,)], "total long").write.mode("overwrite").parquet(
             f"{totals}/_epoch={epoch_id}")
 
+    expose_package(readings.sparkSession)
     return readings.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
 
 
@@ -166,6 +171,7 @@ def parse_landed_files(lines: DataFrame, output: str, quarantine: str, checkpoin
         finally:
             batch.unpersist()
 
+    expose_package(lines.sparkSession)
     return lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
 
 

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from sensorkit.session import expose_package
 from sensorkit.sinks.files import epoch_writer, read_epochs
 
 
 def to_epochs(stream: DataFrame, output: str, checkpoint: str, mode: str = "append") -> DataStreamWriter:
     """A writer that stores each micro-batch under ``output/_epoch=<id>``, idempotently."""
+    expose_package(stream.sparkSession)
     return (stream.writeStream.outputMode(mode).foreachBatch(epoch_writer(output))
             .option("checkpointLocation", checkpoint))
 
