@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorkit.llm.hash_filter import hash_filter
 from sensorkit.llm.tables import stored, text_key
 from sensorkit.llm.words import hashed_words, joined, steps
 from sensorkit.session import expose_package
@@ -37,8 +38,6 @@ _LOWER = (_BYTE >= 0x61) & (_BYTE <= 0x7A) | (_BYTE >= 0x80)
 _BETWEEN = ~(_DIGIT | _UPPER | _LOWER)
 _STOP = np.isin(_BYTE, list(b".!?:\n"))
 _POINT = np.isin(_BYTE, list(b".,"))
-#: The filter's size in bits; it stays the same however many items there are.
-FILTER_BITS = 25
 
 
 def _template_tokens(texts):
@@ -103,22 +102,6 @@ def _window_rows(df: DataFrame, keys: str, wanted: Callable[[np.ndarray], np.nda
     return df.mapInPandas(rows, f"{keys}, position long, window long, slots array<string>")
 
 
-def _window_filter(windows: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
-    """A test that every window of the items passes, and few others do."""
-    bit = F.shiftrightunsigned("window", 64 - FILTER_BITS)
-    rows = (windows.select(F.shiftright(bit, 6).alias("place"), F.expr(f"shiftleft(1L, int(shiftrightunsigned(window, {64 - FILTER_BITS}) & 63))").alias("bit"))
-            .groupBy("place").agg(F.bit_or("bit").alias("bits")).toPandas())
-    table = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    table[rows["place"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
-    table = table.view(np.uint64)
-
-    def passes(values: np.ndarray) -> np.ndarray:
-        bits = values >> np.uint64(64 - FILTER_BITS)
-        return (table[(bits >> np.uint64(6)).astype(np.int64)] >> (bits & np.uint64(63))) & np.uint64(1) > 0
-
-    return passes
-
-
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """One row for each document and benchmark item found in it.
@@ -133,7 +116,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     items = stored(_window_rows(items, "item string", lambda values: np.ones(len(values), bool)), "item-windows")
     texts = docs.select(F.col(id_col).cast("string").alias("doc"), text_key(text_col).alias("text_key"),
                         F.col(text_col).alias("text"))
-    found = _window_rows(texts, "doc string, text_key long", _window_filter(items))
+    found = _window_rows(texts, "doc string, text_key long", hash_filter(items.select("window")))
 
     lengths = items.groupBy("item").agg(F.countDistinct("position").alias("item_windows"))
     pairs = F.filter(F.arrays_zip(F.col("i.slots").alias("was"), F.col("d.slots").alias("now")), lambda p: p["was"].isNotNull())

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorkit.llm.components import components
+from sensorkit.llm.hash_filter import hash_filter
 from sensorkit.llm.tables import shuffle_partitions, stored, text_key
 from sensorkit.llm.words import hashed_words, joined, mixed, steps
 from sensorkit.session import expose_package
@@ -205,7 +206,13 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc
     pairs = stored(pairs, "pairs")
 
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    ended = texts.join(ends, "node", "left_semi").dropDuplicates(["node"])
+    passes = hash_filter(ends)
+
+    @F.pandas_udf("boolean")
+    def maybe_paired(node: pd.Series) -> pd.Series:
+        return pd.Series(passes(node.to_numpy(np.int64).view(np.uint64)))
+
+    ended = texts.where(maybe_paired("node")).join(ends, "node", "left_semi").dropDuplicates(["node"])
 
     @F.pandas_udf("double")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
