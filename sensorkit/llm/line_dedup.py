@@ -8,10 +8,10 @@ are compared in full, and all but the first occurrence are removed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorkit.llm.tables import text_key
+from sensorkit.llm.tables import shuffle_partitions, text_key
 
 #: A cut follows one line in so many, on average.
 CUT_EVERY = 3
@@ -25,38 +25,56 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     by doc_id (null last) and then by place, stays, also within one document. Null texts stay
     null; a text may end up empty. Rows that repeat an id and text are treated alike.
     """
-    lines = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1)
-    texts = docs.select(F.col(id_col).alias("doc_id"), text_key(text_col).alias("text_key"),
-                        F.col(text_col).alias("text"), lines.alias("line"))
-
-    hashes = F.transform("line", lambda x: F.xxhash64(x))
-    cut = lambda i: (F.pmod(F.xxhash64(F.get("hash", i - 1), F.get("hash", i)), F.lit(cut_every)) == 0)
-    last = F.filter(F.sequence(F.lit(0), F.size("line") - 1), lambda i: cut(i) | (i == F.size("line") - 1))
-    begin = lambda i: F.when(i == 0, 0).otherwise(F.get("last", i - 1) + 1)
-    chunks = (texts.select("doc_id", "text_key", "line", hashes.alias("hash"))
-              .select("doc_id", "text_key", "line", last.alias("last"))
-              .select("doc_id", "text_key", "line", F.explode(F.transform(
-                  "last", lambda end, i: F.struct(begin(i).alias("begin"), end.alias("end")))).alias("at"))
-              .where("at.end > at.begin")
-              .select("doc_id", "text_key", "at", F.array_join(F.slice(
-                  "line", F.col("at.begin") + 1, F.col("at.end") - F.col("at.begin") + 1), "\n").alias("chunk"))
-              .where(F.col("chunk").rlike(r"\S"))
-              .withColumn("chunk_key", F.xxhash64("chunk")))
+    # Both joins below find the texts dealt out by the same key, so they are shuffled once.
+    texts = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
+                         F.xxhash64(id_col, text_key(text_col)).alias("row_key"))
+             .repartition(shuffle_partitions(docs.sparkSession), "row_key"))
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key", "begin")
 
+    chunks = _chunks(docs.select(F.xxhash64(id_col, text_key(text_col)).alias("row_key"),
+                                 _lines(text_col).alias("line")), cut_every)
     repeated = chunks.groupBy("chunk_key").count().where("count > 1").select("chunk_key")
-    copies = chunks.join(repeated, "chunk_key")
-    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key", "at.begin")
-    first = copies.groupBy("chunk").agg(F.min(place).alias("first")).withColumn("chunk_key", F.xxhash64("chunk"))
-    removed = (copies.alias("c").join(first.alias("f"), "chunk_key")
-               .where((F.col("c.chunk") == F.col("f.chunk")) & (place != F.col("first")))
-               .groupBy("doc_id", "text_key")
-               .agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("at.begin", "at.end")))).alias("gone"))
-               .withColumnsRenamed({"doc_id": "own_id", "text_key": "own_key"}))
-
-    stays = F.array_except(F.sequence(F.lit(0), F.size("line") - 1), "gone")
-    return (texts.join(removed, (F.col("text_key") == F.col("own_key")) & F.col("doc_id").eqNullSafe(F.col("own_id")), "left")
+    suspects = (chunks.join(repeated, "chunk_key").groupBy("row_key")
+                .agg(F.collect_set(F.struct("begin", "end")).alias("suspects")))
+    copies = (texts.join(suspects, "row_key")
+              .select("doc_id", "row_key", _lines("text").alias("line"), "suspects")
+              .select("doc_id", "row_key", F.explode(F.transform("suspects", lambda c: F.struct(
+                  c["begin"].alias("begin"), c["end"].alias("end"),
+                  _text(F.col("line"), c["begin"], c["end"]).alias("chunk")))).alias("c"))
+              .select("doc_id", "row_key", "c.*"))
+    same = F.sha2(F.encode("chunk", "UTF-8"), 256)
+    first = (copies.groupBy("chunk").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"))
+             .where("copies > 1").select(same.alias("same"), "first"))
+    removed = (copies.select("row_key", "begin", "end", place.alias("place"), same.alias("same"))
+               .join(first, "same").where("place <> first").groupBy("row_key")
+               .agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("begin", "end")))).alias("gone")))
+
+    line = _lines("text")
+    stays = F.array_except(F.sequence(F.lit(0), F.size(line) - 1), "gone")
+    return (texts.join(removed, "row_key", "left")
             .select("doc_id",
                     F.when(F.col("gone").isNull(), F.col("text"))
-                    .otherwise(F.array_join(F.transform(stays, lambda i: F.get("line", i)), "\n")).alias("text"),
-                    F.size("line").alias("lines"),
-                    F.coalesce(F.size("gone"), F.lit(0)).alias("removed_lines")))
+                    .otherwise(F.array_join(F.transform(stays, lambda i: F.get(line, i)), "\n")).alias("text"),
+                    F.size(line).alias("lines"), F.coalesce(F.size("gone"), F.lit(0)).alias("removed_lines")))
+
+
+def _lines(text: str) -> Column:
+    return F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1)
+
+
+def _text(lines: Column, begin: Column, end: Column) -> Column:
+    return F.array_join(F.slice(lines, begin + 1, end - begin + 1), "\n")
+
+
+def _chunks(rows: DataFrame, cut_every: int) -> DataFrame:
+    """Where the chunks of two lines or more begin and end in each text, and their hashes."""
+    cut = lambda i: F.pmod(F.xxhash64(F.get("hash", i - 1), F.get("hash", i)), F.lit(cut_every)) == 0
+    last = F.filter(F.sequence(F.lit(0), F.size("line") - 1), lambda i: cut(i) | (i == F.size("line") - 1))
+    begin = lambda i: F.when(i == 0, 0).otherwise(F.get("last", i - 1) + 1)
+    chunk = _text(F.col("line"), F.col("begin"), F.col("end"))
+    return (rows.withColumn("hash", F.transform("line", lambda x: F.xxhash64(x)))
+            .withColumn("last", last)
+            .select("row_key", "line", F.explode(F.transform(
+                "last", lambda end, i: F.struct(begin(i).alias("begin"), end.alias("end")))).alias("at"))
+            .select("row_key", "line", "at.*").where("end > begin").where(chunk.rlike(r"\S"))
+            .select("row_key", "begin", "end", F.xxhash64(chunk).alias("chunk_key")))
