@@ -87,7 +87,7 @@ def _windows(texts, wanted: Callable[[np.ndarray], np.ndarray]) -> pd.DataFrame:
     values = [[buffer[words.starts[j]:words.ends[j]].decode("utf-8", "replace") if slot[j] else None
                for j in range(i, i + WINDOW)] for i in at]
     return pd.DataFrame({"text": text[at], "position": at - words.first[text[at]],
-                         "window": value[at].view(np.int64), "slots": values})
+                         "window": value[at].view(np.int64), "slots": pd.Series(values, dtype=object)})
 
 
 def _window_rows(df: DataFrame, keys: str, wanted: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
