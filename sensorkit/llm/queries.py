@@ -49,7 +49,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
     held_out = _in_fold("doc_id", 5, 0)
-    model = train_toxicity_model(docs.where(~held_out).join(labels.where(~held_out), "doc_id"))
+    model = train_toxicity_model(docs, labels.where(~held_out))
     return score_toxicity(docs.withColumn("held_out", held_out), model).select(
         "row.doc_id", "row.held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
         "worst_score", "worst_sentence")

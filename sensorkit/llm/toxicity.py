@@ -21,6 +21,8 @@ from sensorkit.session import expose_package
 BUCKETS = 1 << 20
 #: Besides whole words, their first 4, 5 and 6 bytes count, which catches inflected forms.
 BEGINNINGS = (4, 5, 6)
+#: Step size of the training.
+RATE = 0.15
 
 # Bytes between words: ASCII other than letters and digits.
 _BETWEEN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
@@ -38,6 +40,10 @@ class ToxicityModel:
         return (np.bincount(sentence, self.weights[features], len(text_of)) + self.bias,
                 text_of, begin, end)
 
+    def scores(self, texts) -> np.ndarray:
+        logits, text_of, _, _ = self.sentence_scores(texts)
+        return self.noisy_or(logits, text_of, len(texts))
+
     def noisy_or(self, logits: np.ndarray, text_of: np.ndarray, texts: int) -> np.ndarray:
         """Scores of texts from those of their sentences.
 
@@ -69,43 +75,55 @@ def _sentences(texts):
     return features, np.tile(of_word, 1 + len(BEGINNINGS)), text_of, at[used] - start, until[used] - start
 
 
-def train_toxicity_model(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-                         max_rows: int = 5000, passes: int = 150, seed: int = 0) -> ToxicityModel:
-    """Fit a model on at most ``max_rows`` labelled rows, picked by a hash of their text.
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         label_col: str = "toxic", max_rows: int = 3000, passes: int = 150,
+                         seed: int = 0) -> ToxicityModel:
+    """Fit a model on the documents of at most ``max_rows`` labels, picked by a hash of their id.
 
-    Labels are 0 or 1; rows without label are not used, a null text counts as empty. Without
-    any labelled row every text scores near 0.
+    Labels are 0 or 1; rows without label or id are not used, a null text counts as empty.
+    Without any label of 1 every text scores near 0.
     """
-    sample = (labelled.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"),
-                              F.col(label_col).cast("double").alias("label"))
-              .where(F.col("label").isNotNull())
-              .orderBy(F.xxhash64("text", F.lit(seed)), "text", "label").limit(max_rows).toPandas())
+    picked = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
+              .where("id is not null and label is not null")
+              .orderBy(F.xxhash64("id", F.lit(seed)), "id", "label").limit(max_rows))
+    sample = (docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+              .join(F.broadcast(picked), "id").toPandas().sort_values(["id", "text"]))
+    return fit(sample["text"].tolist(), sample["label"].to_numpy(), passes)
+
+
+def fit(texts: list[str], label: np.ndarray, passes: int) -> ToxicityModel:
+    """Minimise the cross-entropy of noisy-or scores and labels (Adam, with a pull to zero)."""
     weights = np.zeros(BUCKETS, np.float32)
-    label = sample["label"].to_numpy()
     if not label.any():
         return ToxicityModel(weights, -12.0)
-    features, sentence, text_of, _, _ = _sentences(sample["text"].tolist())
-    in_text = np.unique(features * len(sample) + text_of[sentence]) // len(sample)
-    common = np.bincount(in_text, minlength=BUCKETS) >= 3  # rarer ones can't be told from chance
-    keep = common[features]
-    names, features = np.unique(features[keep], return_inverse=True)
-    sentence = sentence[keep]
-
-    w, bias = np.zeros(len(names) + 1), np.log(label.mean() / (len(text_of) / len(label)))
-    w[-1] = bias
+    parts = [texts[i:i + 500] for i in range(0, len(texts), 500)]
+    texts_with = np.zeros(BUCKETS, np.int64)
+    for part in parts:
+        features, sentence, text_of, _, _ = _sentences(part)
+        texts_with += np.bincount(np.unique(features * len(part) + text_of[sentence]) // len(part), minlength=BUCKETS)
+    common = texts_with >= 3  # rarer ones can't be told from chance
+    kept, count, done = [], 0, 0
+    for part in parts:
+        features, sentence, text_of, _, _ = _sentences(part)
+        keep = common[features]
+        kept.append((features[keep].astype(np.int32), sentence[keep] + count, text_of + done))
+        count, done = count + len(text_of), done + len(part)
+    features, sentence, text_of = (np.concatenate(x) for x in zip(*kept))
+    names, features = np.unique(features, return_inverse=True)
+
+    w = np.zeros(len(names) + 1)
+    w[-1] = np.log(label.mean() * len(label) / count)
     first, second = np.zeros_like(w), np.zeros_like(w)
     for turn in range(1, passes + 1):
-        logits = np.bincount(sentence, w[features], len(text_of)) + w[-1]
-        chance = 1 / (1 + np.exp(-logits))
+        logits = np.bincount(sentence, w[features], count) + w[-1]
         clean = np.exp(-np.bincount(text_of, np.logaddexp(0, logits), len(label)))
         pull = np.where(label > 0, -clean / np.maximum(1 - clean, 1e-6), 1.0)
-        slope = chance * pull[text_of]
+        slope = pull[text_of] * np.exp(-np.logaddexp(0, -logits))
         gradient = np.r_[np.bincount(features, slope[sentence], len(names)), slope.sum()] / len(label)
         first += 0.1 * (gradient - first)
         second += 0.01 * (gradient**2 - second)
-        move = 0.1 * (first / (1 - 0.9**turn)) / (np.sqrt(second / (1 - 0.99**turn)) + 1e-6)
-        w -= move
-        w[:-1] = np.sign(w[:-1]) * np.maximum(np.abs(w[:-1]) - 0.01, 0)  # few words carry the label
+        w -= RATE * (first / (1 - 0.9**turn)) / (np.sqrt(second / (1 - 0.99**turn)) + 1e-6)
+        w[:-1] = np.sign(w[:-1]) * np.maximum(np.abs(w[:-1]) - RATE / 10, 0)  # few words carry the label
     weights[names] = np.where(np.abs(w[:-1]) < 0.3, 0, w[:-1])  # else a word repeated often enough offends
     return ToxicityModel(weights, float(w[-1]))
 
