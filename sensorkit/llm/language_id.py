@@ -77,10 +77,12 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     which all but ``rejected_share`` of it reach. A language likelier than not is never rejected.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
-    pick = Window.partitionBy("lang").orderBy(F.xxhash64("text", F.lit(seed)), "text")
-    sample = (rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-              .withColumn("pick", F.row_number().over(pick))
-              .where(F.col("pick") <= rows_per_language).toPandas().sort_values(["pick", "lang"]))
+    rows = (rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+            .withColumn("key", F.xxhash64("text", F.lit(seed))))
+    pick = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    picked = rows.select("lang", "key").distinct().withColumn("pick", pick).where(F.col("pick") <= rows_per_language)
+    sample = (rows.join(F.broadcast(picked), ["lang", "key"]).dropDuplicates(["lang", "key"])
+              .toPandas().sort_values(["pick", "lang"]))
     languages = sorted(sample["lang"].unique())
     if not languages:
         return LanguageModel([], np.zeros((0, BUCKETS), np.float32), np.zeros(0, np.float32), 1.0, 0.0)
