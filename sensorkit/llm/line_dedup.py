@@ -1,8 +1,9 @@
 """Remove passages of several lines that documents share, cut where the content says so.
 
-Each text is cut into chunks of lines. A cut falls after a line when a hash over it and the
-line before has a certain remainder, so the cuts depend on nearby lines only: text added
-before a shared passage does not shift the cuts inside it. Chunks that occur more than once
+Each text is cut into chunks of lines. A rolling hash covers each line and the one before; a
+cut falls where it is smaller than at both neighbours. Chunks thus have two lines or more,
+three on average, and the cuts depend on nearby lines only: text added before a shared
+passage does not shift the cuts inside it. Chunks that occur more than once
 are compared in full, and all but the first occurrence are removed.
 """
 
@@ -13,12 +14,8 @@ from pyspark.sql import functions as F
 
 from sensorkit.llm.tables import shuffle_partitions, text_key
 
-#: A cut follows one line in so many, on average.
-CUT_EVERY = 3
 
-
-def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          cut_every: int = CUT_EVERY) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document's ``doc_id``, ``text`` without repeated chunks, ``lines`` and ``removed_lines``.
 
     Only chunks of two lines or more that hold some text are removed. The first occurrence,
@@ -32,7 +29,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key", "begin")
 
     chunks = _chunks(docs.select(F.xxhash64(id_col, text_key(text_col)).alias("row_key"),
-                                 _lines(text_col).alias("line")), cut_every)
+                                 _lines(text_col).alias("line")))
     repeated = chunks.groupBy("chunk_key").count().where("count > 1").select("chunk_key")
     suspects = (chunks.join(repeated, "chunk_key").groupBy("row_key")
                 .agg(F.collect_set(F.struct("begin", "end")).alias("suspects")))
@@ -66,13 +63,15 @@ def _text(lines: Column, begin: Column, end: Column) -> Column:
     return F.array_join(F.slice(lines, begin + 1, end - begin + 1), "\n")
 
 
-def _chunks(rows: DataFrame, cut_every: int) -> DataFrame:
+def _chunks(rows: DataFrame) -> DataFrame:
     """Where the chunks of two lines or more begin and end in each text, and their hashes."""
-    cut = lambda i: F.pmod(F.xxhash64(F.get("hash", i - 1), F.get("hash", i)), F.lit(cut_every)) == 0
+    roll = F.transform("hash", lambda x, i: F.xxhash64(x, F.get("hash", i - 1)))
+    cut = lambda i: (F.get("roll", i) < F.get("roll", i - 1)) & (F.get("roll", i) <= F.get("roll", i + 1))
     last = F.filter(F.sequence(F.lit(0), F.size("line") - 1), lambda i: cut(i) | (i == F.size("line") - 1))
     begin = lambda i: F.when(i == 0, 0).otherwise(F.get("last", i - 1) + 1)
     chunk = _text(F.col("line"), F.col("begin"), F.col("end"))
     return (rows.withColumn("hash", F.transform("line", lambda x: F.xxhash64(x)))
+            .withColumn("roll", roll)
             .withColumn("last", last)
             .select("row_key", "line", F.explode(F.transform(
                 "last", lambda end, i: F.struct(begin(i).alias("begin"), end.alias("end")))).alias("at"))
