@@ -12,10 +12,10 @@ def first_arrivals(df: DataFrame, same: tuple[str, ...] = ("id", "timestamp", "t
 
     Grouping treats nulls as equal and NaN as equal to NaN. The kept row's columns are taken
     from the row itself, as stored. The aggregate is partial on the map side, so a group of
-    many copies is reduced before the exchange.
+    many copies is reduced before the exchange, by hashing as long as all columns but those of
+    ``same`` have a fixed width.
     """
-    others = [c for c in df.columns if c != order]
-    earliest = F.min(F.struct(F.col(order).alias("_o"), *[F.col(c).alias(c) for c in others]))
-    return (df.groupBy(*same).agg(earliest.alias("_first"))
-            .select(F.col("_first._o").alias(order), *[F.col(f"_first.{c}").alias(c) for c in others])
-            .select(*df.columns))
+    texts = [c for c in same if dict(df.dtypes)[c] == "string"]  # equal strings are identical
+    first = [F.min_by(c, order).alias(f"_first_{c}") for c in df.columns if c not in texts]
+    return (df.groupBy(*same).agg(*first)
+            .select(*[F.col(c if c in texts else f"_first_{c}").alias(c) for c in df.columns]))

@@ -64,10 +64,9 @@ def connect(first: DataFrame, second: DataFrame) -> DataFrame:
 def warning_comap(df: DataFrame, value: str = "temperature", threshold: float = 30.0,
                   carry: tuple[str, ...] = ("seq", "id")) -> DataFrame:
     """High rows become (…, value, 'high warning'); the rest (…, null, 'normal')."""
-    streams = side_output_streams(df, value, threshold)
-    high = streams["main"].select(*carry, F.col(value), F.lit("high warning").alias("status"))
-    low = streams["lowTemp"].select(*carry, F.lit(None).cast("double").alias(value), F.lit("normal").alias("status"))
-    return connect(high, low).select(*carry, value, "status")
+    high = F.col(value) > F.lit(threshold)
+    return df.select(*carry, F.when(high, F.col(value)).alias(value),
+                     F.when(high, F.lit("high warning")).otherwise(F.lit("normal")).alias("status"))
 
 
 def split_select(df: DataFrame, labels: tuple[str, ...] = ("high", "low"), value: str = "temperature",

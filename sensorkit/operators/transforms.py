@@ -47,7 +47,8 @@ def csv_text(*cols: Column) -> Column:
 
 
 def print_lines(df: DataFrame, label: str | None = None) -> DataFrame:
-    """Rows as text lines, prefixed ``label> `` when a label is given (the print sink's format)."""
-    text = F.concat_ws(",", *[F.col(c).cast("string") for c in df.columns])
+    """Rows as text lines, null as ``null``, prefixed ``label> `` when a label is given (the print
+    sink's format)."""
+    text = F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in df.columns])
     line = F.concat(F.lit(f"{label}> "), text) if label else text
     return df.select(line.alias("value"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sensorkit.operators import (alerts, changelog, dedup, late, partitioning, rolling, routing, timers,
                                  transforms, udfs, windows)
-from sensorkit.sources.tables import read_readings, usable_readings
+from sensorkit.sources.tables import read_readings, usable_readings, table_path
 
 USABLE = "temperature IS NOT NULL AND NOT isnan(temperature)"
 
@@ -220,9 +220,9 @@ FROM readings WHERE {USABLE}
 
 
 def band_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The low, middle and high band streams unioned back, duplicates kept."""
-    streams = routing.band_streams(_usable(spark, data_dir).select("seq", "id", "timestamp", "temperature"))
-    return routing.union_all(streams["low"], streams["middle"], streams["high"])
+    """The low, middle and high bands merged back, duplicates kept, in one read of the table."""
+    tagged = routing.band_split(_usable(spark, data_dir))
+    return tagged.where(F.col("band").isin("low", "middle", "high")).select("seq", "id", "timestamp", "temperature")
 
 
 BAND_UNION_SQL = f"SELECT seq, id, timestamp, temperature FROM readings WHERE {USABLE}"
@@ -303,8 +303,8 @@ SQL_SELECT_SENSOR_SQL = "SELECT id, temperature AS temp FROM readings WHERE id =
 
 
 def describe_reading_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the readings under a name and report its columns: position, name, type."""
-    read_readings(spark, data_dir).createOrReplaceTempView("readings")
+    """Register the readings as stored, under a name, and report the columns: position, name, type."""
+    spark.read.parquet(table_path(data_dir, "readings")).createOrReplaceTempView("readings")
     described = spark.table("readings").schema
     rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(described.fields)]
     return spark.createDataFrame(rows, "position int, name string, type string")

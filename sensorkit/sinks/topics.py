@@ -20,12 +20,16 @@ def publish(df: DataFrame, servers: str, topic: str, checkpoint: str | None = No
             .option("checkpointLocation", checkpoint).start())
 
 
-def console(df: DataFrame, label: str | None = None, rows: int = 20):
-    """Show rows, or start a console sink for a stream, prefixed with ``label> `` when given."""
+def console(df: DataFrame, label: str | None = None):
+    """Print every row, or start a console sink for a stream, prefixed with ``label> `` when given.
+
+    Rows reach this process one partition at a time.
+    """
     from sensorkit.operators.transforms import print_lines
 
     lines = print_lines(df, label)
     if not df.isStreaming:
-        lines.show(rows, truncate=False)
+        for row in lines.toLocalIterator():
+            print(row.value)
         return None
-    return lines.writeStream.format("console").option("truncate", "false").start()
+    return lines.writeStream.format("console").option("truncate", "false").option("numRows", 2**31 - 1).start()

@@ -135,7 +135,8 @@ class RisingAlert(StatefulProcessor):
     """Alert when a key's temperature rises and does not fall for ``interval_ms`` of wall clock.
 
     State: the last temperature (starting at the smallest positive double) and the pending
-    deadline. A rise with no deadline registers a processing-time timer; a fall deletes it.
+    deadline. A rise with no deadline registers a processing-time timer; a fall deletes it. New
+    rows are handled before expired timers, so a deadline that has passed alerts first.
     """
 
     def __init__(self, interval_ms: int = 10_000):
@@ -152,6 +153,10 @@ class RisingAlert(StatefulProcessor):
             stored = self.state.get()
             last, deadline = float(stored[0]), (None if stored[1] is None or pd.isna(stored[1]) else int(stored[1]))
         now = timerValues.getCurrentProcessingTimeInMs()
+        if deadline is not None and deadline <= now:
+            self.handle.deleteTimer(deadline)
+            yield self._alert(key, deadline, last)
+            deadline = None
         for temp in frame["temperature"].tolist():
             if temp > last and deadline is None:
                 deadline = now + self.interval_ms
@@ -161,13 +166,15 @@ class RisingAlert(StatefulProcessor):
                 deadline = None
             last = temp
         self.state.update((last, deadline))
-        return iter(())
+
+    def _alert(self, key, at: int, last: float) -> pd.DataFrame:
+        return pd.DataFrame({"id": [key[0]], "alert_time": [pd.Timestamp(at, unit="ms")], "last_temp": [last]})
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         fired = expiredTimerInfo.getExpiryTimeInMs()
         last = float(self.state.get()[0]) if self.state.exists() else math.nan
         self.state.update((last, None))
-        yield pd.DataFrame({"id": [key[0]], "alert_time": [pd.Timestamp(fired, unit="ms")], "last_temp": [last]})
+        yield self._alert(key, fired, last)
 
     def close(self) -> None:
         pass

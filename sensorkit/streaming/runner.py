@@ -18,15 +18,17 @@ def to_epochs(stream: DataFrame, output: str, checkpoint: str, mode: str = "appe
             .option("checkpointLocation", checkpoint))
 
 
-def run_available(writer: DataStreamWriter, timeout_s: float = 900) -> None:
+def run_available(writer: DataStreamWriter, timeout_s: float | None = None) -> None:
     """Process everything available now in as many micro-batches as the source allows, then stop.
 
     The checkpoint keeps source positions and state, so a later run continues where this one ended.
+    A run takes as long as its input needs, unless ``timeout_s`` is given.
     """
     query = writer.trigger(availableNow=True).start()
     try:
-        finished = query.awaitTermination(timeout_s)
-        if not finished:
+        if timeout_s is None:
+            query.awaitTermination()
+        elif not query.awaitTermination(timeout_s):
             raise TimeoutError(f"stream did not finish within {timeout_s} s")
     finally:
         if query.isActive:

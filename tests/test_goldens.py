@@ -1,4 +1,4 @@
-"""Small worked examples with known results: seven sensor lines, seven text lines, a
+"""Small worked examples with known results: seven sensor lines, four text lines, a
 twenty-reading late-data trace and a rising-temperature trace."""
 
 from __future__ import annotations
@@ -21,8 +21,7 @@ SENSOR_LINES = [
     "sensor_1,1547718212,37.1",
 ]
 
-TEXT_LINES = ["hello world", "hello river", "hello stream", "hello table", "how are you", "fine thank you",
-              "and you"]
+TEXT_LINES = ["rain falls on the hill", "the brook takes the rain", "hill and brook", "rain"]
 
 BASE = 1547718000
 
@@ -80,8 +79,8 @@ def test_counts_changelog_and_jumps(readings):
 def test_word_counts(spark):
     lines = from_lines(spark, TEXT_LINES)
     counts = {r.word: r["count"] for r in words.word_count(words.tokenize(lines)).collect()}
-    assert len(counts) == 11 and counts["hello"] == 4 and counts["you"] == 3
-    assert words.word_count_running(words.tokenize(lines)).count() == 16
+    assert counts == {"rain": 3, "the": 3, "hill": 2, "brook": 2, "falls": 1, "on": 1, "takes": 1, "and": 1}
+    assert words.word_count_running(words.tokenize(lines)).count() == 14
 
 
 # (id, t, temperature) in arrival order; event time is BASE + t.
