@@ -15,7 +15,7 @@ global prefix maximum, computed by the chunked scan so that no task sees the who
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorkit.operators.windows import epoch_window_start
@@ -77,3 +77,38 @@ def late_side_output(df: DataFrame, size: int = 15, delay: int = 3, lateness: in
     """The too-late rows, unchanged, as their own output."""
     tagged = classify_lateness(df, size, delay, lateness, order, time, rows)
     return tagged.where(F.col("kind") == "too_late").select(*df.columns)
+
+
+def late_window_merge(df: DataFrame, size: int = 15, delay: int = 3, lateness: int = 60, key: str = "id",
+                      value: str = "temperature", rows: int | None = None) -> DataFrame:
+    """The published window minima that change once the too-late rows are merged in.
+
+    Output per such (key, window): window_start, window_end, published_temp (null if the
+    window had no accepted row), the corrected minimum, and late_count, its too-late rows.
+    """
+    tagged = classify_lateness(df, size, delay, lateness, rows=rows)
+    late = F.col("kind") == "too_late"
+    merged = tagged.groupBy(key, "window_start", "window_end").agg(
+        F.min(F.when(~late, F.col(value))).alias("published_temp"), F.min(value).alias(value),
+        F.count_if(late).alias("late_count"))
+    return merged.where(F.col("published_temp").isNull() | (F.col(value) < F.col("published_temp")))
+
+
+def watermark_delay_profile(df: DataFrame, size: int = 15, order: str = "seq", time: str = "timestamp",
+                            rows: int | None = None) -> DataFrame:
+    """How many rows need which watermark delay to count as on time.
+
+    A row's needed delay is the smallest whole number of seconds for which the watermark has
+    not passed the end of its window when it arrives. Output per delay that occurs: readings
+    and on_time_share, the share of all rows that need this delay or less.
+    """
+    seen = keyed_scan(df.select(order, time), [], [order],
+                      [Running("_seen", "max", F.col(time), inclusive=False)], rows=rows)
+    end = epoch_window_start(F.col(time), size) + F.lit(size)
+    needed = F.greatest(F.lit(0).cast("long"), F.coalesce(F.col("_seen") - end + 1, F.lit(0)))
+    counted = seen.groupBy(needed.alias("delay")).agg(F.count(F.lit(1)).alias("readings"))
+    # One row per second of lateness at most, so one ordered window over them stays small.
+    upto = Window.orderBy("delay").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = Window.orderBy("delay").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return counted.select("delay", "readings",
+                          (F.sum("readings").over(upto) / F.sum("readings").over(total)).alias("on_time_share"))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from sensorkit.operators import (alerts, changelog, dedup, late, partitioning, rolling, routing, timers,
                                  transforms, udfs, windows)
+from sensorkit.session import new_work_dir
+from sensorkit.sinks.files import read_outputs, write_outputs
 from sensorkit.sources.tables import read_readings, usable_readings, table_path
 
 USABLE = "temperature IS NOT NULL AND NOT isnan(temperature)"
@@ -229,9 +231,11 @@ BAND_UNION_SQL = f"SELECT seq, id, timestamp, temperature FROM readings WHERE {U
 
 
 def side_output_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings above 30 to the main output, the rest to the lowTemp side output."""
-    tagged = routing.side_output_split(_usable(spark, data_dir))
-    return tagged.select("seq", "id", "timestamp", "temperature", "output")
+    """Readings above 30 to the main sink, the rest to the lowTemp sink; returns what both hold."""
+    out = new_work_dir(spark, "side-output")
+    readings = _usable(spark, data_dir).select("seq", "id", "timestamp", "temperature")
+    write_outputs(routing.side_output_streams(readings), out)
+    return read_outputs(spark, out, readings.schema)
 
 
 SIDE_OUTPUT_SPLIT_SQL = f"""
@@ -536,6 +540,40 @@ def event_window_min_ascending(spark: SparkSession, data_dir: str) -> DataFrame:
 EVENT_WINDOW_MIN_ASCENDING_SQL = _late_sql(0)
 
 
+_SEEN_SQL = f"""
+WITH t AS (SELECT *, timestamp - ((timestamp % 15) + 15) % 15 AS ws,
+                  max(timestamp) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+           FROM readings WHERE {USABLE})
+"""
+
+
+def late_window_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 s window minima whose published value changes when the too-late readings are merged in."""
+    return late.late_window_merge(_usable(spark, data_dir), 15, 3, 60)
+
+
+LATE_WINDOW_MERGE_SQL = _SEEN_SQL + """
+SELECT id, ws AS window_start, ws + 15 AS window_end,
+       min(temperature) FILTER (seen IS NULL OR seen - 3 < ws + 75) AS published_temp,
+       min(temperature) AS temperature, count(*) FILTER (seen - 3 >= ws + 75) AS late_count
+FROM t GROUP BY id, ws
+HAVING published_temp IS NULL OR min(temperature) < published_temp
+"""
+
+
+def watermark_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per watermark delay they need to be on time in 15 s event-time windows."""
+    return late.watermark_delay_profile(_usable(spark, data_dir), 15)
+
+
+WATERMARK_DELAY_PROFILE_SQL = _SEEN_SQL + """
+, d AS (SELECT greatest(0, coalesce(seen - (ws + 15) + 1, 0)) AS delay FROM t)
+SELECT delay, count(*) AS readings,
+       (sum(count(*)) OVER (ORDER BY delay) / sum(count(*)) OVER ())::DOUBLE AS on_time_share
+FROM d GROUP BY delay
+"""
+
+
 # ---------------------------------------------------------------- timers
 
 def keyed_timer_log(spark: SparkSession, data_dir: str) -> DataFrame:

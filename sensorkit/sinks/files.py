@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV options that keep values exactly as they are: no trimming, NaN spelled out, nulls empty.
@@ -62,3 +65,17 @@ def read_epochs(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     """Everything ``epoch_writer`` wrote, with the ``_epoch`` column."""
     full = T.StructType([*schema.fields, T.StructField("_epoch", T.LongType())])
     return spark.read.schema(full).parquet(path)
+
+
+def write_outputs(outputs: dict[str, DataFrame], path: str, epoch_id: int = 0) -> None:
+    """Write each named output to a sink of its own, ``path/<name>``, idempotently per batch."""
+    for name, rows in outputs.items():
+        epoch_writer(f"{path}/{name}")(rows, epoch_id)
+
+
+def read_outputs(spark: SparkSession, path: str, schema: T.StructType,
+                 names: tuple[str, ...] = ("main", "lowTemp")) -> DataFrame:
+    """Everything the sinks hold, with an ``output`` column that names the sink."""
+    held = [read_epochs(spark, f"{path}/{name}", schema).drop("_epoch").withColumn("output", F.lit(name))
+            for name in names]
+    return reduce(DataFrame.unionByName, held)

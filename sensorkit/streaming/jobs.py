@@ -11,8 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sensorkit.functions.numbers import is_usable
 from sensorkit.session import expose_package
+from sensorkit.operators.routing import side_output_streams
+from sensorkit.operators.windows import proc_time_windows
 from sensorkit.operators.words import tokenize, word_count
+from sensorkit.operators.words import word_count_running as number_words
 from sensorkit.plans.topic_jobs import filtered_csv, ingest_raw, parse_records, reading_texts
+from sensorkit.sinks.files import write_outputs
 from sensorkit.streaming import processors as P
 from sensorkit.streaming.runner import to_epochs
 
@@ -57,6 +61,22 @@ def retract_changelog(readings: DataFrame, output: str, checkpoint: str) -> Data
     return to_epochs(_stateful(readings, P.RetractChangelog(), P.CHANGELOG_OUTPUT), output, checkpoint)
 
 
+def rolling_states(readings: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
+    """For every reading its sensor's count, first timestamp and maximum so far."""
+    return to_epochs(_stateful(readings, P.RollingState(), P.ROLLING_STATE_OUTPUT), output, checkpoint)
+
+
+def tumbling_windows(readings: DataFrame, output: str, checkpoint: str, size: str = "15 seconds",
+                     delay: str = "0 seconds") -> DataStreamWriter:
+    """Count and temperature sum per sensor and processing-time window, each emitted once: when
+    the arrival time, which never decreases, has passed the window's end."""
+    timed = _usable(readings).withWatermark("proc_time", delay)
+    windows = proc_time_windows(timed, size, "id", "proc_time", F.count(F.lit(1)).alias("count"),
+                                F.min_by("timestamp", "seq").alias("timestamp"),
+                                F.sum("temperature").alias("temperature"))
+    return to_epochs(windows, output, checkpoint)
+
+
 def rising_alerts(readings: DataFrame, output: str, checkpoint: str, interval_ms: int = 10_000) -> DataStreamWriter:
     """Rising-temperature alerts with processing-time timers on the wall clock."""
     use_rocksdb_state(readings.sparkSession)
@@ -92,6 +112,31 @@ def word_count_updates(lines: DataFrame, output: str, checkpoint: str) -> DataSt
     return to_epochs(counts, output, checkpoint, mode="update")
 
 
+def word_count_running_updates(lines: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
+    """Per word occurrence, in (file, line_no, pos) order, the word's count so far.
+
+    Each micro-batch numbers its own occurrences with the chunked scan and adds the counts of
+    all earlier batches. Rows go to ``output/data``; ``output/totals`` gets the count of every
+    word so far, which the next batch reads. A replayed batch rewrites its own folders.
+    """
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        tokens = tokenize(batch)
+        rows, counts = number_words(tokens), word_count(tokens).withColumnRenamed("count", "_new")
+        before = batch.sparkSession.createDataFrame([], "word string, _before long")
+        if epoch_id > 0:
+            before = (batch.sparkSession.read.schema("word string, count long")
+                      .parquet(f"{output}/totals/_epoch={epoch_id - 1}").withColumnRenamed("count", "_before"))
+        earlier = F.coalesce(F.col("_before"), F.lit(0))
+        (rows.join(before, "word", "left").select("file", "line_no", "pos", "word", (F.col("count") + earlier).alias("count"))
+         .write.mode("overwrite").parquet(f"{output}/data/_epoch={epoch_id}"))
+        (counts.join(before, "word", "full").select("word", (earlier + F.coalesce("_new", F.lit(0))).alias("count"))
+         .write.mode("overwrite").parquet(f"{output}/totals/_epoch={epoch_id}"))
+
+    expose_package(lines.sparkSession)
+    return lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+
+
 def lines_copy(lines: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
     """Landed lines appended as they arrive, each file once."""
     return to_epochs(lines, output, checkpoint)
@@ -118,6 +163,20 @@ def topic_parse(records: DataFrame, output: str, rejects: str, checkpoint: str)
     return records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
 
 
+def topic_side_outputs(records: DataFrame, output: str, checkpoint: str, threshold: float = 30.0) -> DataStreamWriter:
+    """Parsed readings above ``threshold`` to the sink ``output/main``, the others to ``output/lowTemp``."""
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        valid = parse_records(batch)[0].persist()
+        try:
+            write_outputs(side_output_streams(valid, threshold=threshold), output, epoch_id)
+        finally:
+            valid.unpersist()
+
+    expose_package(records.sparkSession)
+    return records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+
+
 def topic_republish_csv(records: DataFrame, output: str, checkpoint: str, sensor: str = "sensor_6") -> DataStreamWriter:
     """One sensor's readings as '<id>,<temp>' messages, ready for the output topic."""
     return to_epochs(filtered_csv(records, sensor), output, checkpoint)

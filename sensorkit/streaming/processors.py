@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
@@ -125,6 +126,46 @@ class RetractChangelog(StatefulProcessor):
         pass
 
 
+ROLLING_STATE_OUTPUT = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
+    T.StructField("timestamp", T.LongType()), T.StructField("count", T.LongType()),
+    T.StructField("first_timestamp", T.LongType()), T.StructField("max_temp", T.DoubleType()),
+    T.StructField("max_seq", T.LongType()), T.StructField("max_timestamp", T.LongType()),
+])
+
+
+class RollingState(StatefulProcessor):
+    """For every reading, its key's state so far: the number of readings, the first one's
+    timestamp, and the largest temperature with the earliest reading that holds it."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState(
+            "rolling", "n long, first_timestamp long, max_temp double, max_seq long, max_timestamp long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        frame = _rows(rows, "seq")
+        seq, time, temp = (frame[c].to_numpy() for c in ("seq", "timestamp", "temperature"))
+        if self.state.exists():
+            n, first, best, best_seq, best_time = self.state.get()
+        else:
+            n, first, best, best_seq, best_time = 0, time[0], temp[0], seq[0], time[0]
+        highest = np.maximum.accumulate(np.append(best, temp))
+        raised = np.where(temp > highest[:-1], np.arange(len(temp)), -1)
+        holder = np.maximum.accumulate(raised)  # -1: still the reading held before this batch
+        out = pd.DataFrame({
+            "seq": seq, "id": key[0], "timestamp": time, "count": np.arange(n + 1, n + 1 + len(temp)),
+            "first_timestamp": first, "max_temp": highest[1:],
+            "max_seq": np.where(holder < 0, best_seq, seq[holder]),
+            "max_timestamp": np.where(holder < 0, best_time, time[holder])})
+        last = out.iloc[-1]
+        self.state.update((int(last["count"]), int(first), float(last["max_temp"]), int(last["max_seq"]),
+                           int(last["max_timestamp"])))
+        yield out
+
+    def close(self) -> None:
+        pass
+
+
 RISING_ALERT_OUTPUT = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("alert_time", T.TimestampType()),
     T.StructField("last_temp", T.DoubleType()),
