@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorkit.plans.scan import Running, keyed_scan, plan_chunks
-from sensorkit.session import shared_dir
+from sensorkit.session import expose_package, shared_dir
 
 # The rising alert starts every key's "last value" at the smallest positive double, so a first
 # reading above 0 counts as a rise and one at or below 0 does not.
@@ -27,17 +30,9 @@ def temp_jump_alert(df: DataFrame, threshold: float = 10.0, key: str = "id", ord
         order, key, "last_temp", value)
 
 
-_ALERT = T.StructType([T.StructField("d", T.LongType()), T.StructField("last", T.DoubleType())])
-
-
-RISES_PER_RUN_CONF = "sensorkit.alerts.maxRisesPerFold"
-DEFAULT_RISES_PER_FOLD = 1_000_000
-
-
 def rising_temp_alert(df: DataFrame, interval_seconds: float = 10.0, key: str = "id", order: str = "seq",
                       value: str = "temperature", clock: str = "proc_time",
-                      initial: float = SMALLEST_POSITIVE_DOUBLE, rows: int | None = None,
-                      max_rises_per_fold: int | None = None) -> DataFrame:
+                      initial: float = SMALLEST_POSITIVE_DOUBLE, rows: int | None = None) -> DataFrame:
     """Alert when a key's value rises and then does not fall for ``interval_seconds`` of clock.
 
     Per key in ``order``, with ``last`` starting at ``initial`` and an optional deadline:
@@ -46,19 +41,15 @@ def rising_temp_alert(df: DataFrame, interval_seconds: float = 10.0, key: str =
     pending deadline; ``last`` always advances. Deadlines pending at the end of input fire.
 
     Plan: a keyed scan gives each row its previous value and next row's clock, and a second
-    one numbers the runs between falls (every fall clears the deadline, so runs are
-    independent). Within a run only rises can arm: the arms are the chain that starts at the
-    run's first rise and steps to the first rise more than ``interval`` later. A deadline that
-    passes at an equal reading emits the same (deadline, level) as it would at the next arm,
-    so each arm but the last alerts with the level before the next arm, and the last arm is
-    settled by the run's final level and the clock of the next run's first row (or fires at
-    the end of input). Runs with at most ``max_rises_per_fold`` rises find their chain by
-    folding their rises with the JVM-side ``aggregate`` function; larger runs find it by
-    pointer doubling over the rises (``rising_arms_by_doubling``), so no task holds an
-    unbounded run. Output: key, alert_time (timestamp), last_temp.
+    one numbers the runs between falls. Every fall clears the deadline, so runs are
+    independent and spread a hot key over all tasks. Within a run only rises can arm, and each
+    rise is a new highest value, so a run has no more of them than there are distinct values.
+    One pass over the sorted rises finds the deadlines that fire; a run's last deadline is
+    settled by its final level and the clock of the next run's first row. Output: key,
+    alert_time (timestamp), last_temp.
     """
     step = int(round(interval_seconds * 1_000_000))
-    limit = max_rises_per_fold or int(df.sparkSession.conf.get(RISES_PER_RUN_CONF, str(DEFAULT_RISES_PER_FOLD)))
+    shared_dir(df.sparkSession)
     base = df.select(order, key, value, F.unix_micros(F.col(clock)).alias("_c"))
     chunks = plan_chunks(base, order, rows)
     neighbours = keyed_scan(base, [key], [order], [
@@ -70,95 +61,45 @@ def rising_temp_alert(df: DataFrame, interval_seconds: float = 10.0, key: str =
         order, key, value, "_c", "_next_c", prev.alias("_last_before"),
         (F.col(value) > prev).alias("_rise"),
         F.when(F.col(value) < prev, 1).otherwise(0).alias("_fall"),
-    )
+    ).checkpoint()
     runs = keyed_scan(flagged, [key], [order], [Running("_run", "sum", F.col("_fall"))], chunking=chunks)
-    shared_dir(df.sparkSession)
-    runs = runs.select(key, "_run", order, value, "_c", "_next_c", "_last_before", "_rise").checkpoint()
+    runs = runs.checkpoint()
     ends = runs.groupBy(key, "_run").agg(F.max_by("_next_c", order).alias("_end_next_c"),
-                                         F.max_by(value, order).alias("_level"),
-                                         F.count_if(F.col("_rise")).alias("_rises"))
-    rises = runs.where(F.col("_rise")).select(key, "_run", F.col(order).alias("o"), F.col("_c").alias("c"),
-                                              F.col("_last_before").alias("prev"))
-    large_runs = ends.where(F.col("_rises") > limit).select(key, "_run")
-    small = rises.join(ends.where(F.col("_rises") <= limit).select(key, "_run"), [key, "_run"], "left_semi")
-    folded = _fold_runs(small, key, step)
-    alerts = folded.select(key, F.explode("_alerts").alias("_a")).select(key, "_a.d", "_a.last")
-    pending = folded.select(key, "_run", "_pending")
-    if not large_runs.isEmpty():
-        arms = rising_arms_by_doubling(rises.join(large_runs, [key, "_run"], "left_semi"), key, step, rows)
-        arm_alerts, arm_pending = _alerts_from_arms(arms, key, step, rows)
-        alerts = alerts.unionByName(arm_alerts)
-        pending = pending.unionByName(arm_pending)
-    settle = (F.col("_pending").isNotNull()
-              & (F.col("_end_next_c").isNull() | (F.col("_pending") < F.col("_end_next_c"))))
-    settled = (pending.join(ends, [key, "_run"]).where(settle)
-               .select(key, F.col("_pending").alias("d"), F.col("_level").alias("last")))
-    return (alerts.unionByName(settled)
-            .select(key, F.timestamp_micros(F.col("d")).alias("alert_time"), F.col("last").alias("last_temp")))
-
-
-def _fold_runs(rises: DataFrame, key: str, step: int) -> DataFrame:
-    """Per run: the alerts of all arms but the last, and the last arm's pending deadline."""
-    item = F.struct("o", "c", "prev")
-    grouped = rises.groupBy(key, "_run").agg(F.array_sort(F.collect_list(item)).alias("_rises"))
-
-    def merge(acc, x):
-        fires = acc["pending"].isNotNull() & (acc["pending"] < x["c"])
-        alerts = F.when(fires, F.array_append(acc["alerts"], F.struct(acc["pending"].alias("d"),
-                                                                      x["prev"].alias("last"))))
-        alerts = alerts.otherwise(acc["alerts"])
-        pending = F.when(fires | acc["pending"].isNull(), x["c"] + F.lit(step)).otherwise(acc["pending"])
-        return F.struct(pending.alias("pending"), alerts.alias("alerts"))
-
-    start = F.struct(F.lit(None).cast("long").alias("pending"), F.array().cast(T.ArrayType(_ALERT)).alias("alerts"))
-    return grouped.select(key, "_run", F.aggregate("_rises", start, merge).alias("_acc")).select(
-        key, "_run", F.col("_acc.pending").alias("_pending"), F.col("_acc.alerts").alias("_alerts"))
-
-
-def rising_arms_by_doubling(rises: DataFrame, key: str, step: int, rows: int | None = None) -> DataFrame:
-    """The arming rises of each run, found in parallel.
-
-    ``next(r)`` is the first rise of the run whose clock is more than ``step`` after ``r``'s:
-    a reversed keyed scan over the rises and one probe per rise (at ``c + step``) gives it.
-    The arms are ``first, next(first), next(next(first)), ...``; each round of pointer
-    doubling adds ``jump(chain)`` to the chain and squares ``jump``, so a chain of length K
-    takes about log2(K) rounds of joins. Each round's tables are checkpointed to keep the
-    lineage short. Output: key, _run, o, c, prev of every arm.
+                                         F.max_by(value, order).alias("_level"))
+    rises = runs.where("_rise").select(F.col(key).alias("key"), F.col("_run").alias("run"), F.col(order).alias("o"),
+                                       F.col("_c").alias("c"), F.col("_last_before").alias("before"))
+    expose_package(df.sparkSession)
+    deadlines = (rises.repartition("key", "run").sortWithinPartitions("key", "run", "o")
+                 .mapInPandas(lambda frames: _deadlines(frames, step),
+                              T.StructType([rises.schema["key"], *_DEADLINE.fields]))
+                 .select(F.col("key").alias(key), F.col("run").alias("_run"), "deadline", "level"))
+    fires = F.col("level").isNotNull() | F.col("_end_next_c").isNull() | (F.col("deadline") < F.col("_end_next_c"))
+    return (deadlines.join(ends, [key, "_run"]).where(fires)
+            .select(key, F.timestamp_micros("deadline").alias("alert_time"),
+                    F.coalesce("level", "_level").alias("last_temp")))
+
+
+_DEADLINE = T.StructType([T.StructField("run", T.LongType()), T.StructField("deadline", T.LongType()),
+                          T.StructField("level", T.DoubleType())])
+
+
+def _deadlines(frames: Iterator[pd.DataFrame], step: int) -> Iterator[pd.DataFrame]:
+    """The deadlines that no earlier one covers, of rises sorted by key, run and order.
+
+    ``level`` is the value when the deadline fired, or null for a run's last deadline, which
+    is still pending at its last rise.
     """
-    points = rises.select(key, "_run", F.col("c").alias("_t"), F.lit(0).alias("_type"),
-                          F.lit(None).cast("long").alias("_from"), F.col("o").alias("_rise_o"))
-    probes = rises.select(key, "_run", (F.col("c") + F.lit(step)).alias("_t"), F.lit(1).alias("_type"),
-                          F.col("o").alias("_from"), F.lit(None).cast("long").alias("_rise_o"))
-    both = points.unionByName(probes).select("*", (-F.col("_t")).alias("_nt"), (-F.col("_type")).alias("_ntype"))
-    scanned = keyed_scan(both, [key, "_run"], ["_nt", "_ntype"],
-                         [Running("_next", "min", F.col("_rise_o"), inclusive=False)], rows=rows)
-    jump = scanned.where(F.col("_type") == 1).select(key, "_run", F.col("_from").alias("o"),
-                                                     F.col("_next").alias("_to")).checkpoint()
-    chain = rises.groupBy(key, "_run").agg(F.min("o").alias("o")).checkpoint()
-    size = chain.count()
-    while True:
-        stepped = (chain.join(jump, [key, "_run", "o"]).where(F.col("_to").isNotNull())
-                   .select(key, "_run", F.col("_to").alias("o")))
-        grown = chain.unionByName(stepped).distinct().checkpoint()
-        grown_size = grown.count()
-        if grown_size == size:
-            break
-        a, b = jump.alias("a"), jump.alias("b")
-        same = ((F.col(f"a.{key}") == F.col(f"b.{key}")) & (F.col("a._run") == F.col("b._run"))
-                & (F.col("a._to") == F.col("b.o")))
-        jump = (a.join(b, same, "left")
-                .select(F.col(f"a.{key}").alias(key), F.col("a._run").alias("_run"), F.col("a.o").alias("o"),
-                        F.col("b._to").alias("_to")).checkpoint())
-        chain, size = grown, grown_size
-    return rises.join(chain, [key, "_run", "o"], "left_semi")
-
-
-def _alerts_from_arms(arms: DataFrame, key: str, step: int, rows: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """(alerts, pending): each arm but the last alerts at its deadline with the level before
-    the next arm, as one row; the last arm's deadline stays pending for the run's end."""
-    linked = keyed_scan(arms, [key, "_run"], ["o"], [Running("_next_prev", "lead", F.col("prev"))], rows=rows)
-    deadline = F.col("c") + F.lit(step)
-    alerts = linked.where(F.col("_next_prev").isNotNull()).select(key, deadline.alias("d"),
-                                                                  F.col("_next_prev").alias("last"))
-    pending = linked.where(F.col("_next_prev").isNull()).select(key, "_run", deadline.alias("_pending"))
-    return alerts, pending
+    run, pending = None, None
+    for frame in frames:
+        found = []
+        for key, number, clock, before in zip(*(frame[c].tolist() for c in ("key", "run", "c", "before"))):
+            if (key, number) != run:
+                if run is not None:
+                    found.append((*run, pending, None))
+                run, pending = (key, number), clock + step
+            elif pending < clock:
+                found.append((*run, pending, before))
+                pending = clock + step
+        yield pd.DataFrame(found, columns=["key", "run", "deadline", "level"])
+    if run is not None:
+        yield pd.DataFrame([(*run, pending, None)], columns=["key", "run", "deadline", "level"])

@@ -19,17 +19,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorkit.operators.windows import epoch_window_start
-from sensorkit.plans.scan import Chunking, Running, keyed_scan, plan_chunks
+from sensorkit.plans.scan import Running, keyed_scan
 
 KINDS = ("on_time", "late_update", "too_late")
 
 
 def classify_lateness(df: DataFrame, size: int = 15, delay: int = 3, lateness: int = 60,
-                      order: str = "seq", time: str = "timestamp", rows: int | None = None,
-                      chunking: Chunking | None = None) -> DataFrame:
+                      order: str = "seq", time: str = "timestamp", rows: int | None = None) -> DataFrame:
     """Add window_start, window_end, watermark and kind to every row."""
-    seen = keyed_scan(df, [], [order], [Running("_seen", "max", F.col(time), inclusive=False)],
-                      chunking=chunking, rows=rows)
+    seen = keyed_scan(df, [], [order], [Running("_seen", "max", F.col(time), inclusive=False)], rows=rows)
     start = epoch_window_start(F.col(time), size)
     wm = F.col("_seen") - F.lit(delay)
     end = F.col("window_start") + F.lit(size)
@@ -48,21 +46,22 @@ def event_window_min_late(df: DataFrame, size: int = 15, delay: int = 3, latenes
     Output: kind, key, window_start, window_end, at_seq (causing row), and the emitted row's
     order, time and value. Coldest ties go to the earliest row.
 
-    One keyed scan over (key, window) in arrival order gives every row the running minimum of
-    the window's accepted rows (on-time rows all arrive before the first late update, since
-    the watermark never falls) and the window's whole on-time result. Each row then emits at
-    most one output row, so the plan is one chain with no branch computed twice.
+    A window over (key, event-time window) in arrival order gives every row the running
+    minimum of the accepted rows (on-time rows all arrive before the first late update, since
+    the watermark never falls) and the whole on-time result. Such a group holds one key's rows
+    of ``size`` seconds, so it stays small. Each row then emits at most one output row, so the
+    plan is one chain with no branch computed twice.
     """
-    chunks = plan_chunks(df, order, rows)
-    tagged = classify_lateness(df, size, delay, lateness, order, time, chunking=chunks).select(
+    tagged = classify_lateness(df, size, delay, lateness, order, time, rows).select(
         key, order, time, value, "window_start", "window_end", "kind")
     cold = F.struct(F.col(value).alias("v"), F.col(order).alias("o"), F.col(time).alias("t"))
     on_time = F.col("kind") == "on_time"
-    scanned = keyed_scan(tagged, [key, "window_start"], [order], [
-        Running("_so_far", "min", F.when(F.col("kind") != "too_late", cold)),
-        Running("_on_best", "min", F.when(on_time, cold), whole=True),
-        Running("_on_last", "max", F.when(on_time, F.col(order)), whole=True),
-    ], chunking=chunks)
+    group = Window.partitionBy(key, "window_start")
+    so_far = group.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    scanned = tagged.select(
+        "*", F.min(F.when(F.col("kind") != "too_late", cold)).over(so_far).alias("_so_far"),
+        F.min(F.when(on_time, cold)).over(group).alias("_on_best"),
+        F.max(F.when(on_time, F.col(order))).over(group).alias("_on_last"))
     best = (F.when(on_time & (F.col(order) == F.col("_on_last")), F.col("_on_best"))
             .when(F.col("kind") == "late_update", F.col("_so_far"))
             .when(F.col("kind") == "too_late", cold))

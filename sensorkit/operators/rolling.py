@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorkit.plans.scan import Running, keyed_scan, plan_chunks
+from sensorkit.session import shared_dir
 
 
 def rolling_extreme(df: DataFrame, kind: str = "max", key: str = "id", order: str = "seq",
@@ -108,6 +109,7 @@ def keyed_map_state(df: DataFrame, key: str = "id", order: str = "seq", map_key:
     prev = keyed_scan(df, [key, map_key], [order], [Running("previous", "lag", F.col(value)),
                                                     Running("_nth", "count")], chunking=chunks)
     first_use = F.when(F.col("_nth") == 1, 1).otherwise(0)
-    out = keyed_scan(prev.withColumn("_new", first_use), [key], [order],
+    shared_dir(df.sparkSession)
+    out = keyed_scan(prev.withColumn("_new", first_use).checkpoint(), [key], [order],
                      [Running("entries", "sum", F.col("_new"))], chunking=chunks)
     return out.select(order, key, map_key, value, "previous", F.col("entries").cast("long").alias("entries"))

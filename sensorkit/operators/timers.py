@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sensorkit.functions.text import code_points
 from sensorkit.plans.scan import Running, keyed_scan, plan_chunks
+from sensorkit.session import shared_dir
 
 
 def keyed_timer_log(df: DataFrame, delay_ms: int = 5000, key: str = "id", order: str = "seq",
@@ -44,14 +45,15 @@ def event_timer_log(df: DataFrame, delay_s: int = 10, watermark_delay_s: int = 0
     seen = keyed_scan(df, [], [order], [Running("_seen", "max", F.col(time), inclusive=False)], chunking=chunks)
     wm_ms = (F.col("_seen") - F.lit(watermark_delay_s)) * F.lit(1000)
     timer_ms = (F.col(time) + F.lit(delay_s)) * F.lit(1000)
-    base = seen.select(key, order, timer_ms.alias("timer_ms"), wm_ms.alias("_wm_ms"))
+    shared_dir(df.sparkSession)
+    base = seen.select(key, order, timer_ms.alias("timer_ms"), wm_ms.alias("_wm_ms")).checkpoint()
     linked = keyed_scan(base, [key], [order], [
         Running("_next_wm_ms", "lead", F.col("_wm_ms")),
         Running("_next_seq", "lead", F.col(order)),
     ], chunking=chunks)
     fired = F.col("_next_seq").isNull() | (F.col("_next_wm_ms") >= F.col("timer_ms"))
-    registers = linked.select(F.lit("register").alias("kind"), key, F.col(order).alias("seq"), "timer_ms")
-    fires = linked.where(fired).select(F.lit("fire").alias("kind"), key, F.col(order).alias("seq"), "timer_ms")
-    deletes = linked.where(~fired).select(F.lit("delete").alias("kind"), key, F.col("_next_seq").alias("seq"),
-                                          "timer_ms")
-    return registers.unionByName(deletes).unionByName(fires)
+    end = F.when(fired, F.struct(F.lit("fire").alias("kind"), F.col(order).alias("seq"))).otherwise(
+        F.struct(F.lit("delete").alias("kind"), F.col("_next_seq").alias("seq")))
+    steps = F.array(F.struct(F.lit("register").alias("kind"), F.col(order).alias("seq")), end)
+    return linked.select(key, "timer_ms", F.explode(steps).alias("_step")).select(
+        "_step.kind", key, "_step.seq", "timer_ms")

@@ -70,24 +70,22 @@ def event_window_min(df: DataFrame, size: int = 15, key: str = "id", time: str =
                     F.col("_m.o").alias(order), F.col("_m.t").alias(time), F.col("_m.v").alias(value), "count"))
 
 
-def session_windows(df: DataFrame, gap: int = 60, key: str = "id", time: str = "timestamp",
-                    order: str = "seq", rows: int | None = None) -> DataFrame:
+def session_windows(df: DataFrame, gap: int = 60, key: str = "id", time: str = "timestamp") -> DataFrame:
     """Event-time sessions per key: runs whose consecutive times differ by at most ``gap``.
 
     Output: key, session_start (first time), session_end (last time + gap), count.
-    A keyed scan in time order finds each row's predecessor; rows more than ``gap`` after it
-    start a session, a running max of start times labels each row's session, and a grouped
-    aggregate counts them. Equal times keep arrival order as a tie-break.
+    Times within one ``gap``-long slot always share a session, so rows are first counted per
+    key and slot; sessions are then cut between slots, of which a key has no more than its
+    time span holds, however many rows it has.
     """
-    chunks = plan_chunks(df, time, rows)
-    prev = keyed_scan(df, [key], [time, order], [Running("_prev_t", "lag", F.col(time))], chunking=chunks)
-    starts = prev.withColumn(
-        "_start", F.when(F.col("_prev_t").isNull() | (F.col(time) - F.col("_prev_t") > gap), F.col(time)))
-    labelled = keyed_scan(starts, [key], [time, order], [Running("_session", "max", F.col("_start"))],
-                          chunking=chunks)
-    return (labelled.groupBy(key, F.col("_session").alias("session_start"))
-            .agg(F.max(time).alias("_last"), F.count(F.lit(1)).alias("count"))
-            .select(key, "session_start", (F.col("_last") + gap).alias("session_end"), "count"))
+    slots = df.groupBy(key, epoch_window_start(F.col(time), gap).alias("_slot")).agg(
+        F.min(time).alias("_first"), F.max(time).alias("_last"), F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(key).orderBy("_slot")
+    pause = F.col("_first") - F.lag("_last").over(w)
+    starts = slots.withColumn("_start", F.when(pause.isNull() | (pause > gap), F.col("_first")))
+    return (starts.withColumn("session_start", F.max("_start").over(w))
+            .groupBy(key, "session_start").agg(F.max("_last").alias("_end"), F.sum("_n").alias("count"))
+            .select(key, "session_start", (F.col("_end") + gap).alias("session_end"), "count"))
 
 
 def count_window_avg(df: DataFrame, size: int = 10, slide: int = 2, key: str = "id", order: str = "seq",
@@ -100,10 +98,6 @@ def count_window_avg(df: DataFrame, size: int = 10, slide: int = 2, key: str = "
     """
     chunks = plan_chunks(df, order, rows)
     numbered = keyed_scan(df, [key], [order], [Running("_k", "count")], chunking=chunks)
-    if chunks.count <= 1 and block is None:
-        w = Window.partitionBy(key).orderBy(order).rowsBetween(-(size - 1), Window.currentRow)
-        return (numbered.select(order, key, "_k", F.avg(value).over(w).alias("avg_temp"))
-                .where(F.col("_k") % slide == 0).select(order, key, "avg_temp"))
     b = max(size, block or rows_per_chunk(df, rows))
     own = F.floor((F.col("_k") - 1) / F.lit(b)).cast("long")
     halo = ((F.col("_k") - 1) % b) >= (b - (size - 1))

@@ -10,8 +10,8 @@ here cuts the order column into ranges ("chunks") of bounded size and works in t
    the exchange small); a window over the small summary table carries the values of all
    earlier chunks of the key, which are joined back and combined with the local values.
 
-The chunk count comes from one cheap aggregate over the order column (min, max, count). When
-everything fits in one chunk the plan is a single window, as it would be written by hand.
+The chunk count comes from one cheap aggregate over the order column (min, max, count). The
+plan is the same for every number of chunks.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sensorkit.session import shared_dir
+
 CHUNK = "_chunk"
 DEFAULT_ROWS_PER_CHUNK = 4_000_000
 ROWS_PER_CHUNK_CONF = "sensorkit.scan.rowsPerChunk"
@@ -174,10 +176,6 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[str], specs: list[Run
     if chunking is None:
         chunking = plan_chunks(df, order[0], rows)
     order_cols = [F.col(c) for c in order]
-    if chunking.count <= 1:
-        w = Window.partitionBy(*keys).orderBy(*order_cols) if keys else Window.orderBy(*order_cols)
-        return df.select("*", *[_local(s, w).alias(s.name) for s in specs])
-
     # Keys are replaced by (value or a typed default, is-null flag) so that null keys stay one
     # group while every partitioning column is non-null: the window, the summary and the
     # join then share one hash partitioning and the large side is shuffled once.
@@ -196,7 +194,7 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[str], specs: list[Run
         F.lag(F.lit(True)).over(wl).isNull().alias("_first_in_chunk"),
         F.lead(F.lit(True)).over(wl).isNull().alias("_last_in_chunk"),
     )
-    order_key = F.struct(*order_cols)
+    order_key = order_cols[0] if len(order_cols) == 1 else F.struct(*order_cols)
     summary = dfc.groupBy(*part).agg(*[_summary(s, order_key).alias(f"_s_{s.name}") for s in specs])
     ws = Window.partitionBy(*group).orderBy(CHUNK) if group else Window.orderBy(CHUNK)
     carry = summary.select(*part, *[_carry(s, f"_s_{s.name}", ws).alias(f"_c_{s.name}") for s in specs])
@@ -226,14 +224,16 @@ def global_rank(df: DataFrame, order: list[str], name: str = "rank", partitions:
 
     Rows are range-partitioned and sorted on ``order``; the row's position inside its partition
     comes from ``monotonically_increasing_id`` (partition index in the upper bits, position in
-    the lower 33). Each partition counts its rows, and the small table of counts (one row per
+    the lower 33). The ranged rows are checkpointed, so that positions and counts come from the
+    same partitions. Each partition counts its rows, and the small table of counts (one row per
     partition, so its size is bounded by the partition count) is broadcast as offsets.
     """
+    shared_dir(df.sparkSession)
     n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
               .withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright("_mid", 33))
-              .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))))
+              .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))).checkpoint())
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part", (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))

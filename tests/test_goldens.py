@@ -153,3 +153,20 @@ def test_rising_alert_on_event_clock(spark):
             frame = frame.withColumn("timestamp", F.when(F.col("temperature") == 25, 247).otherwise(F.col("timestamp")))
             frame = frame.withColumn("proc_time", F.timestamp_seconds("timestamp"))
         assert _alerts(frame) == expected
+
+
+def test_rising_alert_over_one_long_rise(spark):
+    """20,000 rises one second apart: a deadline every eleventh second, and the last one pending."""
+    rising = spark.range(20_000).selectExpr("id AS seq", "'s' AS id", "CAST(id + 1 AS DOUBLE) AS temperature",
+                                            "timestamp_seconds(id) AS proc_time")
+    found = [(r.t, r.last_temp) for r in alerts.rising_temp_alert(rising).select(
+        F.unix_seconds("alert_time").alias("t"), "last_temp").orderBy("t").collect()]
+    starts = range(0, 20_000, 11)
+    assert found == [(t + 10, min(t + 11, 20_000.0)) for t in starts]
+
+
+def test_sessions_with_a_clock_in_milliseconds(spark):
+    times = [0, 59, 119, 120, 181, 1_700_000_000_000, -61, -1]
+    df = spark.createDataFrame([(i, "s", t) for i, t in enumerate(times)], "seq long, id string, timestamp long")
+    found = sorted((r.session_start, r.session_end, r["count"]) for r in windows.session_windows(df, 60).collect())
+    assert found == [(-61, 180, 6), (181, 241, 1), (1_700_000_000_000, 1_700_000_000_060, 1)]

@@ -127,15 +127,13 @@ def test_rising_alert(spark, rows, step):
     zero = int(dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc).timestamp())
     expected = rising_model(rows, step)
 
-    def run(limit=None):
-        out = alerts.rising_temp_alert(df, max_rises_per_fold=limit).select(
+    def run():
+        out = alerts.rising_temp_alert(df).select(
             "id", (F.unix_seconds("alert_time") - zero).alias("d"), "last_temp")
         return {(r.id, r.d, r.last_temp) for r in out.collect()}
 
     for result in chunked(spark, run):
         assert result == expected
-    # Runs with more than one rise take the pointer-doubling path.
-    assert run(limit=1) == expected
 
 
 def late_model(rows, size=15, delay=3, lateness=60):
