@@ -87,6 +87,19 @@ def rising_alerts(readings: DataFrame, output: str, checkpoint: str, interval_ms
     return to_epochs(alerts, output, checkpoint)
 
 
+def replayed_rising_alerts(readings: DataFrame, output: str, checkpoint: str,
+                           interval_ms: int = 10_000) -> DataStreamWriter:
+    """Rising-temperature alerts with the readings' arrival time as the clock."""
+    use_rocksdb_state(readings.sparkSession)
+    # Arrival times never decrease; a watermark 1 ms behind keeps readings that arrive at once.
+    timed = _usable(readings).withWatermark("proc_time", "1 millisecond")
+    alerts = (timed.select("seq", "id", "temperature", "proc_time", F.unix_micros("proc_time").alias("clock"))
+              .groupBy("id").transformWithStateInPandas(
+                  statefulProcessor=P.RisingReplay(interval_ms), outputStructType=P.RISING_ALERT_OUTPUT,
+                  outputMode="Append", timeMode="EventTime"))
+    return to_epochs(alerts, output, checkpoint)
+
+
 def late_window_minimums(readings: DataFrame, output: str, checkpoint: str, size_s: int = 15, delay_s: int = 3,
                          lateness_s: int = 60) -> DataStreamWriter:
     """Three-tier late-data window job (on time, late update, too late) on a live stream."""

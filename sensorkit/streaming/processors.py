@@ -221,6 +221,67 @@ class RisingAlert(StatefulProcessor):
         pass
 
 
+class RisingReplay(StatefulProcessor):
+    """The same alert on the readings' own arrival clock, so that stored readings give the alerts
+    they gave when they arrived, however they are cut into batches.
+
+    State: the last temperature and the pending deadline in microseconds. The next reading
+    of the key settles a deadline; a timer on the watermark settles it if none comes.
+    """
+
+    def __init__(self, interval_ms: int = 10_000):
+        self.interval = interval_ms * 1000
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("rising", "last double, deadline long")
+
+    def _load(self) -> tuple[float, int | None]:
+        if not self.state.exists():
+            return SMALLEST_POSITIVE_DOUBLE, None
+        last, deadline = self.state.get()
+        return float(last), None if deadline is None or pd.isna(deadline) else int(deadline)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        frame = _rows(rows, "seq")
+        last, before = self._load()
+        deadline, found = before, []
+        for clock, temp in zip(frame["clock"].tolist(), frame["temperature"].tolist()):
+            if deadline is not None and deadline < clock:
+                found.append((deadline, last))
+                deadline = None
+            if temp > last and deadline is None:
+                deadline = clock + self.interval
+            elif temp < last:
+                deadline = None
+            last = temp
+        if deadline != before:
+            if before is not None:
+                self.handle.deleteTimer(self._timer(before))
+            if deadline is not None:
+                self.handle.registerTimer(self._timer(deadline))
+        self.state.update((last, deadline))
+        if found:
+            yield self._alerts(key, found)
+
+    def _timer(self, deadline: int) -> int:
+        return deadline // 1000 + 1
+
+    def _alerts(self, key, found: list[tuple[int, float]]) -> pd.DataFrame:
+        return pd.DataFrame({"id": [key[0]] * len(found),
+                             "alert_time": pd.to_datetime([at for at, _ in found], unit="us"),
+                             "last_temp": [last for _, last in found]})
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        last, deadline = self._load()
+        self.state.update((last, None))
+        if deadline is not None:
+            yield self._alerts(key, [(deadline, last)])
+
+    def close(self) -> None:
+        pass
+
+
 LATE_WINDOW_OUTPUT = T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("id", T.StringType()),
     T.StructField("window_start", T.LongType()), T.StructField("window_end", T.LongType()),

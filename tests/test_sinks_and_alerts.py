@@ -7,7 +7,7 @@ import pytest
 
 from conftest import duck, same_rows
 from sensorkit.plans import sensor_jobs
-from sensorkit.sinks.services import check_bulk
+from sensorkit.sinks.services import check_bulk, merge_statement
 from sensorkit.sinks.topics import console
 from sensorkit.streaming.processors import RisingAlert
 
@@ -23,6 +23,11 @@ def test_rejected_documents_raise():
         check_bulk({"errors": True, "items": [{"index": {"_id": "1"}}, {"index": {"_id": "2", "error": "bad"}}]})
 
 
+def test_mysql_upsert_statement():
+    assert merge_statement("sensor_temp", "fresh", dialect="mysql") == (
+        "INSERT INTO sensor_temp (id, temp) SELECT s.id, s.temp FROM fresh s ON DUPLICATE KEY UPDATE temp = s.temp")
+
+
 class Store:
     """A stand-in for the state store, its timers and the clock."""
 
