@@ -3,8 +3,9 @@
 Each text is cut into chunks of lines. A rolling hash covers each line and the one before; a
 cut falls where it is smaller than at both neighbours. Chunks thus have two lines or more,
 three on average, and the cuts depend on nearby lines only: text added before a shared
-passage does not shift the cuts inside it. Chunks that occur more than once
-are compared in full, and all but the first occurrence are removed.
+passage does not shift the cuts inside it. A line of 50 words or more is a passage by itself,
+so it is also a chunk of its own. Chunks that occur more than once are compared in full, and
+all but the first occurrence are removed.
 """
 
 from __future__ import annotations
@@ -14,11 +15,13 @@ from pyspark.sql import functions as F
 
 from sensorkit.llm.tables import shuffle_partitions, text_key
 
+LONG_LINE = 50  # words
+
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document's ``doc_id``, ``text`` without repeated chunks, ``lines`` and ``removed_lines``.
 
-    Only chunks of two lines or more that hold some text are removed. The first occurrence,
+    Only chunks of two lines or more that hold some text, and long lines, are removed. The first occurrence,
     by doc_id (null last) and then by place, stays, also within one document. Null texts stay
     null; a text may end up empty. Rows that repeat an id and text are treated alike.
     """
@@ -64,16 +67,20 @@ def _text(lines: Column, begin: Column, end: Column) -> Column:
 
 
 def _chunks(rows: DataFrame) -> DataFrame:
-    """Where the chunks of two lines or more begin and end in each text, and their hashes."""
+    """Where the chunks of two lines or more and the long lines begin and end in each text, and their hashes."""
     roll = F.transform("hash", lambda x, i: F.xxhash64(x, F.get("hash", i - 1)))
     cut = lambda i: (F.get("roll", i) < F.get("roll", i - 1)) & (F.get("roll", i) <= F.get("roll", i + 1))
     last = F.filter(F.sequence(F.lit(0), F.size("line") - 1), lambda i: cut(i) | (i == F.size("line") - 1))
     begin = lambda i: F.when(i == 0, 0).otherwise(F.get("last", i - 1) + 1)
+    span = lambda first, end: F.struct(first.cast("int").alias("begin"), end.cast("int").alias("end"))
+    several = F.filter(F.transform("last", lambda end, i: span(begin(i), end)), lambda c: c["end"] > c["begin"])
+    words = lambda i: F.regexp_count(F.get("line", i), F.lit(r"\S+"))
+    long = F.transform(F.filter(F.sequence(F.lit(0), F.size("line") - 1), lambda i: words(i) >= LONG_LINE),
+                       lambda i: span(i, i))
     chunk = _text(F.col("line"), F.col("begin"), F.col("end"))
     return (rows.withColumn("hash", F.transform("line", lambda x: F.xxhash64(x)))
             .withColumn("roll", roll)
             .withColumn("last", last)
-            .select("row_key", "line", F.explode(F.transform(
-                "last", lambda end, i: F.struct(begin(i).alias("begin"), end.alias("end")))).alias("at"))
-            .select("row_key", "line", "at.*").where("end > begin").where(chunk.rlike(r"\S"))
+            .select("row_key", "line", F.explode(F.concat(several, long)).alias("at"))
+            .select("row_key", "line", "at.*").where(chunk.rlike(r"\S"))
             .select("row_key", "begin", "end", F.xxhash64(chunk).alias("chunk_key")))
