@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from conftest import same_rows
-from sensorkit.operators import alerts, changelog, windows, words
+from sensorkit.operators import alerts, changelog, rolling, windows, words
 from sensorkit.sources.collection import from_lines
 from sensorkit.sources.tables import read_readings, usable_readings
 from sensorkit.streaming import jobs, processors
@@ -66,6 +66,15 @@ def test_changelog_across_restart(spark, small_dir):
               [tuple(r) for r in expected.collect()])
 
 
+def test_rolling_states_across_restart(spark, small_dir):
+    out = appended(spark, _two_runs(spark, small_dir, jobs.rolling_states), processors.ROLLING_STATE_OUTPUT)
+    readings = usable_readings(read_readings(spark, small_dir))
+    same_rows([tuple(r) for r in out.select("seq", "id", "max_seq", "max_timestamp", "max_temp").collect()],
+              [tuple(r) for r in rolling.rolling_extreme_by(readings, "max").collect()])
+    same_rows([tuple(r) for r in out.select("seq", "id", "count").collect()],
+              [tuple(r) for r in rolling.keyed_running_count(readings).collect()])
+
+
 def test_update_mode_aggregate(spark, small_dir):
     out = _two_runs(spark, small_dir, jobs.group_count_avg_updates)
     schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("cnt", T.LongType()),
@@ -101,6 +110,8 @@ def test_text_folder_and_word_count_across_restart(spark):
         # A file delivered again under the same name is not read again.
         _write_text(os.path.join(landing, names[0]), FILES[names[0]])
         run_available(jobs.word_count_updates(landed_lines_stream(spark, landing), out, ckpt))
+        run_available(jobs.word_count_running_updates(landed_lines_stream(spark, landing), f"{work}/running",
+                                                      f"{work}/running_ckpt"))
         run_available(jobs.lines_copy(landed_lines_stream(spark, landing), lines_out, lines_ckpt))
     expected_lines = [(name, i + 1, line) for name in names for i, line in enumerate(FILES[name])]
     line_schema = T.StructType([T.StructField("file", T.StringType()), T.StructField("line_no", T.LongType()),
@@ -111,6 +122,9 @@ def test_text_folder_and_word_count_across_restart(spark):
     schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
     same_rows([tuple(r) for r in latest_updates(spark, out, schema, ["word"]).collect()],
               [tuple(r) for r in expected.collect()])
+    running = spark.read.parquet(f"{work}/running/data").select("file", "line_no", "pos", "word", "count")
+    same_rows([tuple(r) for r in running.collect()],
+              [tuple(r) for r in words.word_count_running(words.tokenize(batch_lines)).collect()])
     assert from_lines(spark, ["a"]).count() == 1
 
 
