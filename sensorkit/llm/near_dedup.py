@@ -13,11 +13,15 @@ links connect form a class.
    any level leaves the same classes as cutting all pairs, with one pair per text instead.
    Large buckets are cut into slices, and every two slices are compared in a task of their own.
 3. The pairs are verified on the full texts, and the classes follow from what holds.
+4. Where a pair of a tree turns out less similar than estimated, its bucket may hold other
+   links between the classes. Each text there is verified against its closest texts of other
+   classes, until that finds no further link.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -36,6 +40,8 @@ REGISTERS = BANDS * ROWS
 #: Estimates stay within this distance of the similarity, but for one pair in 10,000.
 ESTIMATE_ERROR = 0.15
 SLICE_ROWS = 2000
+#: Texts of other classes that each text of a bucket with a failed pair is verified against.
+CLOSEST = 4
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -147,8 +153,8 @@ def _spanning_tree(nodes: np.ndarray, signature: np.ndarray, least: float) -> li
     return found
 
 
-def _bucket_trees(least: float):
-    def trees(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _by_bucket(search: Callable[[pd.DataFrame, np.ndarray], pd.DataFrame]):
+    def found(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Rows arrive sorted by bucket; the last bucket of a frame may go on in the next."""
         kept = None
         for frame in frames:
@@ -156,13 +162,14 @@ def _bucket_trees(least: float):
             key = frame[["bucket", "low", "high"]].to_numpy()
             starts = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]).any(axis=1)])
             kept = frame.iloc[starts[-1]:]
-            yield _trees(frame.iloc[:starts[-1]], starts, least)
+            yield search(frame.iloc[:starts[-1]], starts)
         if kept is not None:
-            yield _trees(kept, np.array([0, len(kept)]), least)
-    return trees
+            yield search(kept, np.array([0, len(kept)]))
+    return found
 
 
 def _trees(frame: pd.DataFrame, starts: np.ndarray, least: float) -> pd.DataFrame:
+    """The spanning trees of buckets that begin at all but the last of ``starts``."""
     nodes = frame["node"].to_numpy()
     signature = np.frombuffer(b"".join(frame["signature"]), np.uint8).reshape(-1, REGISTERS)
     size = np.diff(starts)
@@ -176,23 +183,24 @@ def _trees(frame: pd.DataFrame, starts: np.ndarray, least: float) -> pd.DataFram
     return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
 
-def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id",
-                    text_col: str = "text", slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """Each row's ``doc_id``, ``text_key``, ``class_id``, ``class_size`` and ``kept``.
-
-    ``class_id`` is the smallest id of the class and ``kept`` marks the rows that have it, one
-    per class if ids are unique; null ids are kept only in a class without any other id.
-    Identical texts always share a class, empty ones too (null counts as empty). ``text_key``
-    stands for the text. An empty table gives an empty result.
-    """
-    spark = docs.sparkSession
-    expose_package(spark)
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    texts = docs.select(text_key(text_col).alias("node"), text.alias("text"))
-    signed = texts.mapInPandas(_sign, "node long, buckets array<long>, signature binary")
-    signed = stored(signed.dropDuplicates(["node"]), "signatures")
-
-    members = signed.select("node", F.explode("buckets").alias("bucket"))
+def _closest(frame: pd.DataFrame, starts: np.ndarray, least: float) -> pd.DataFrame:
+    """Pairs of each text with the closest texts of other classes in its bucket."""
+    nodes, classes = frame["node"].to_numpy(), frame["class"].to_numpy()
+    signature = np.frombuffer(b"".join(frame["signature"]), np.uint8).reshape(-1, REGISTERS)
+    found = [np.zeros((0, 2), np.int64)]
+    for start, end in zip(starts[:-1], starts[1:]):
+        if (classes[start:end] == classes[start]).all():
+            continue
+        for i in range(start, end):
+            same = (signature[start:end] == signature[i]).mean(axis=1)
+            near = np.flatnonzero((same >= least) & (classes[start:end] != classes[i]))
+            near = nodes[start + near[np.argsort(-same[near], kind="stable")[:CLOSEST]]]
+            found.append(np.c_[np.minimum(near, nodes[i]), np.maximum(near, nodes[i])])
+    return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+
+
+def _search(members: DataFrame, signed: DataFrame, slice_rows: int, search) -> DataFrame:
+    """The pairs that ``search`` finds among the texts of each bucket, or of every two slices of a large one."""
     shared = (members.groupBy("bucket").count().where("count > 1")
               .select("bucket", F.ceil(F.col("count") / slice_rows).cast("int").alias("slices")))
     own = F.pmod(F.xxhash64("node", "bucket"), F.col("slices")).cast("int")
@@ -200,11 +208,13 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc
                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
                 .select("node", "bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
     key = ["bucket", "low", "high"]
-    pairs = (compared.join(signed.select("node", "signature"), "node")
-             .repartition(shuffle_partitions(spark), *key).sortWithinPartitions(*key)
-             .mapInPandas(_bucket_trees(similarity - ESTIMATE_ERROR), "a long, b long").distinct())
-    pairs = stored(pairs, "pairs")
+    return (compared.join(signed, "node")
+            .repartition(shuffle_partitions(members.sparkSession), *key).sortWithinPartitions(*key)
+            .mapInPandas(_by_bucket(search), "a long, b long").distinct())
+
 
+def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``a``, ``b`` and whether their full texts are ``linked``."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     passes = hash_filter(ends)
 
@@ -220,10 +230,49 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc
                for s in steps(iter([pd.DataFrame({"text": left, "right": right})]), "text")]
         return pd.Series(np.concatenate(out) if out else [], dtype=float)
 
-    links = (pairs.join(ended.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-             .join(ended.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-             .where(similar("text_a", "text_b") >= similarity).select("a", "b"))
-    classes = components(links)
+    return (pairs.join(ended.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(ended.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+            .select("a", "b", (similar("text_a", "text_b") >= similarity).alias("linked")))
+
+
+def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id",
+                    text_col: str = "text", slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Each row's ``doc_id``, ``text_key``, ``class_id``, ``class_size`` and ``kept``.
+
+    ``class_id`` is the smallest id of the class and ``kept`` marks the rows that have it, one
+    per class if ids are unique; null ids are kept only in a class without any other id.
+    Identical texts always share a class, empty ones too (null counts as empty). ``text_key``
+    stands for the text. An empty table gives an empty result.
+    """
+    spark = docs.sparkSession
+    expose_package(spark)
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    texts = docs.select(text_key(text_col).alias("node"), text.alias("text"))
+    signed = texts.mapInPandas(_sign, "node long, buckets array<long>, signature binary")
+    signed = stored(signed.dropDuplicates(["node"]), "signatures")
+
+    members = signed.select("node", F.explode("buckets").alias("bucket"))
+    least = similarity - ESTIMATE_ERROR
+    pairs = stored(_search(members, signed.select("node", "signature"), slice_rows,
+                           partial(_trees, least=least)), "pairs")
+    checked = stored(_verified(pairs, texts, similarity), "checked")
+    classes = components(checked.where("linked"))
+
+    buckets = signed.select("node", "buckets")
+    unsettled = (checked.where("NOT linked").join(buckets.toDF("a", "of_a"), "a").join(buckets.toDF("b", "of_b"), "b")
+                 .select(F.explode(F.array_intersect("of_a", "of_b")).alias("bucket")).distinct())
+    doubtful = stored(members.join(unsettled, "bucket"), "doubtful")
+    while True:
+        labelled = signed.join(classes, "node", "left").select(
+            "node", "signature", F.coalesce("component", "node").alias("class"))
+        pairs = stored(_search(doubtful, labelled, slice_rows, partial(_closest, least=least))
+                       .join(checked, ["a", "b"], "left_anti"), "pairs")
+        found = stored(_verified(pairs, texts, similarity), "checked")
+        links = found.where("linked").select("a", "b")
+        if links.isEmpty():
+            break
+        checked = checked.union(found)
+        classes = components(classes.toDF("a", "b").union(links))
 
     rows = (docs.select(F.col(id_col).alias("doc_id"), text_key(text_col).alias("text_key"))
             .join(classes, F.col("text_key") == F.col("node"), "left")
