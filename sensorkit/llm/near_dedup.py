@@ -14,8 +14,8 @@ links connect form a class.
    Large buckets are cut into slices, and every two slices are compared in a task of their own.
 3. The pairs are verified on the full texts, and the classes follow from what holds.
 4. Where a pair of a tree turns out less similar than estimated, its bucket may hold other
-   links between the classes. Each text there is verified against its closest texts of other
-   classes, until that finds no further link.
+   links between the classes. There, all pairs of texts of different classes are checked: an
+   upper bound of the similarity rules most of them out, and the others are verified.
 """
 
 from __future__ import annotations
@@ -40,8 +40,10 @@ REGISTERS = BANDS * ROWS
 #: Estimates stay within this distance of the similarity, but for one pair in 10,000.
 ESTIMATE_ERROR = 0.15
 SLICE_ROWS = 2000
-#: Texts of other classes that each text of a bucket with a failed pair is verified against.
-CLOSEST = 4
+#: Slices of the buckets in which all pairs are checked; smaller, as each pair takes longer.
+LINK_ROWS = 500
+#: Shingles compared at a time.
+LINK_SHINGLES = 1_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -183,30 +185,90 @@ def _trees(frame: pd.DataFrame, starts: np.ndarray, least: float) -> pd.DataFram
     return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
 
-def _closest(frame: pd.DataFrame, starts: np.ndarray, least: float) -> pd.DataFrame:
-    """Pairs of each text with the closest texts of other classes in its bucket."""
-    nodes, classes = frame["node"].to_numpy(), frame["class"].to_numpy()
-    signature = np.frombuffer(b"".join(frame["signature"]), np.uint8).reshape(-1, REGISTERS)
+class _Bags:
+    """The shingles of some texts, numbered, to bound the similarity of many pairs at once."""
+
+    def __init__(self, texts):
+        text, shingle, self.weight = weighted_shingles(texts)
+        names, self.shingle = np.unique(shingle, return_inverse=True)
+        self.first = np.searchsorted(text, np.arange(len(texts) + 1))
+        self.total = np.bincount(text, self.weight, len(texts))
+        self.own = np.zeros(len(names))
+
+    def bounds(self, i: int, others: np.ndarray) -> np.ndarray:
+        """At least the similarity of text ``i`` and each other one; equal to it if shared shingles weigh the same."""
+        mine = slice(self.first[i], self.first[i + 1])
+        self.own[self.shingle[mine]] = self.weight[mine]
+        size = self.first[others + 1] - self.first[others]
+        turn = np.cumsum(size) // LINK_SHINGLES
+        bounds = [self._bounds(i, part) for part in np.split(others, np.flatnonzero(np.diff(turn)) + 1)]
+        self.own[self.shingle[mine]] = 0
+        return np.concatenate(bounds)
+
+    def _bounds(self, i: int, others: np.ndarray) -> np.ndarray:
+        size = self.first[others + 1] - self.first[others]
+        pair = np.repeat(np.arange(len(others)), size)
+        at = np.arange(len(pair)) + np.repeat(self.first[others] - np.cumsum(size) + size, size)
+        x, y = self.own[self.shingle[at]], self.weight[at]
+        shared = x > 0
+        pair, x, y = pair[shared], x[shared], y[shared]
+        both_x, both_y = np.bincount(pair, x, len(others)), np.bincount(pair, y, len(others))
+        only_x, only_y = self.total[i] - both_x, self.total[others] - both_y
+        least = only_x[pair] / x + only_y[pair] / y + np.maximum(both_x[pair] / x, both_y[pair] / y)
+        return np.bincount(pair, 1 / least, len(others))
+
+
+def _links(frame: pd.DataFrame, starts: np.ndarray, least: float, similarity: float) -> pd.DataFrame:
+    """Verified links between texts of different classes, enough to connect all classes that have any.
+
+    Texts may share several buckets; a pair is checked in the first of them only.
+    """
     found = [np.zeros((0, 2), np.int64)]
     for start, end in zip(starts[:-1], starts[1:]):
-        if (classes[start:end] == classes[start]).all():
-            continue
-        for i in range(start, end):
-            same = (signature[start:end] == signature[i]).mean(axis=1)
-            near = np.flatnonzero((same >= least) & (classes[start:end] != classes[i]))
-            near = nodes[start + near[np.argsort(-same[near], kind="stable")[:CLOSEST]]]
-            found.append(np.c_[np.minimum(near, nodes[i]), np.maximum(near, nodes[i])])
+        group = frame.iloc[start:end]
+        nodes, classes, own = (group[c].to_numpy() for c in ("node", "class", "own"))
+        classes = np.unique(classes, return_inverse=True)[1]
+        bucket, across = group["bucket"].iloc[0], group["low"].iloc[0] < group["high"].iloc[0]
+        signature = np.frombuffer(b"".join(group["signature"]), np.uint8).reshape(-1, REGISTERS)
+        buckets = np.stack(group["buckets"].to_numpy())
+        texts = group["text"].to_numpy()
+        parts = [part["place"].to_numpy() for part in
+                 steps(iter([pd.DataFrame({"text": texts, "place": np.arange(len(texts))})]), "text")]
+        for left, right in ((a, b) for k, a in enumerate(parts) for b in parts[k:]):
+            if (classes[np.r_[left, right]] == classes[left[0]]).all():
+                continue
+            rows = np.union1d(left, right)
+            bags = _Bags(texts[rows].tolist())
+            for i in left:
+                near = right[(right > i) & (classes[right] != classes[i])]
+                near = near[own[near] != own[i]] if across else near
+                near = near[(signature[near] == signature[i]).mean(axis=1) >= least]
+                near = near[buckets[i][(buckets[near] == buckets[i]).argmax(axis=1)] == bucket]
+                if len(near):
+                    bounds = bags.bounds(np.searchsorted(rows, i), np.searchsorted(rows, near))
+                    near = near[bounds >= similarity - 1e-9]
+                if len(near):
+                    near = near[_similar([texts[i]] * len(near), texts[near]) >= similarity]
+                    found.append(np.c_[np.minimum(nodes[near], nodes[i]), np.maximum(nodes[near], nodes[i])])
+                    classes[np.isin(classes, classes[near])] = classes[i]
     return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
 
 
+def _similar(left, right) -> np.ndarray:
+    """``similarities``, some pairs at a time."""
+    out = [similarities(s["text"].tolist(), s["right"].tolist())
+           for s in steps(iter([pd.DataFrame({"text": left, "right": right})]), "text")]
+    return np.concatenate(out) if out else np.zeros(0)
+
+
 def _search(members: DataFrame, signed: DataFrame, slice_rows: int, search) -> DataFrame:
     """The pairs that ``search`` finds among the texts of each bucket, or of every two slices of a large one."""
     shared = (members.groupBy("bucket").count().where("count > 1")
               .select("bucket", F.ceil(F.col("count") / slice_rows).cast("int").alias("slices")))
     own = F.pmod(F.xxhash64("node", "bucket"), F.col("slices")).cast("int")
-    compared = (members.join(shared, "bucket").withColumn("own", own)
+    compared = (members.select("node", "bucket").join(shared, "bucket").withColumn("own", own)
                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-                .select("node", "bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+                .select("node", "bucket", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
     key = ["bucket", "low", "high"]
     return (compared.join(signed, "node")
             .repartition(shuffle_partitions(members.sparkSession), *key).sortWithinPartitions(*key)
@@ -215,26 +277,28 @@ def _search(members: DataFrame, signed: DataFrame, slice_rows: int, search) -> D
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``a``, ``b`` and whether their full texts are ``linked``."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    passes = hash_filter(ends)
-
-    @F.pandas_udf("boolean")
-    def maybe_paired(node: pd.Series) -> pd.Series:
-        return pd.Series(passes(node.to_numpy(np.int64).view(np.uint64)))
-
-    ended = texts.where(maybe_paired("node")).join(ends, "node", "left_semi").dropDuplicates(["node"])
+    ended = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), texts)
 
     @F.pandas_udf("double")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        out = [similarities(s["text"].tolist(), s["right"].tolist())
-               for s in steps(iter([pd.DataFrame({"text": left, "right": right})]), "text")]
-        return pd.Series(np.concatenate(out) if out else [], dtype=float)
+        return pd.Series(_similar(left, right), dtype=float)
 
     return (pairs.join(ended.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
             .join(ended.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
             .select("a", "b", (similar("text_a", "text_b") >= similarity).alias("linked")))
 
 
+def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each of the ``nodes`` with its text."""
+    passes = hash_filter(nodes)
+
+    @F.pandas_udf("boolean")
+    def maybe_wanted(node: pd.Series) -> pd.Series:
+        return pd.Series(passes(node.to_numpy(np.int64).view(np.uint64)))
+
+    return texts.where(maybe_wanted("node")).join(nodes, "node", "left_semi").dropDuplicates(["node"])
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id",
                     text_col: str = "text", slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Each row's ``doc_id``, ``text_key``, ``class_id``, ``class_size`` and ``kept``.
@@ -261,17 +325,15 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc
     buckets = signed.select("node", "buckets")
     unsettled = (checked.where("NOT linked").join(buckets.toDF("a", "of_a"), "a").join(buckets.toDF("b", "of_b"), "b")
                  .select(F.explode(F.array_intersect("of_a", "of_b")).alias("bucket")).distinct())
-    doubtful = stored(members.join(unsettled, "bucket"), "doubtful")
-    while True:
-        labelled = signed.join(classes, "node", "left").select(
-            "node", "signature", F.coalesce("component", "node").alias("class"))
-        pairs = stored(_search(doubtful, labelled, slice_rows, partial(_closest, least=least))
-                       .join(checked, ["a", "b"], "left_anti"), "pairs")
-        found = stored(_verified(pairs, texts, similarity), "checked")
-        links = found.where("linked").select("a", "b")
-        if links.isEmpty():
-            break
-        checked = checked.union(found)
+    labelled = members.join(unsettled, "bucket").join(classes, "node", "left").select(
+        "node", "bucket", F.coalesce("component", "node").alias("class"))
+    split = labelled.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most"))
+    doubtful = stored(labelled.join(split.where("least < most").select("bucket"), "bucket"), "doubtful")
+    nodes = doubtful.select("node", "class").distinct()
+    known = signed.join(nodes, "node").join(_texts_of(nodes.select("node"), texts), "node")
+    links = stored(_search(doubtful, known, min(slice_rows, LINK_ROWS),
+                           partial(_links, least=least, similarity=similarity)), "links")
+    if not links.isEmpty():
         classes = components(classes.toDF("a", "b").union(links))
 
     rows = (docs.select(F.col(id_col).alias("doc_id"), text_key(text_col).alias("text_key"))
