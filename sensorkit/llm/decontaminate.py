@@ -3,7 +3,8 @@
 Texts become templates: numbers, names inside sentences and units after numbers turn into
 typed placeholders, everything else into lower-case words. Documents and items are joined on
 the hashes of template windows. Where windows line up, the values behind the placeholders
-must fit: one value of the item always stands for one value of the document.
+must fit: one value of the item always stands for one value of the document. Where they don't,
+the windows without any changed value still count.
 """
 
 from __future__ import annotations
@@ -107,8 +108,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """One row for each document and benchmark item found in it.
 
     Returns ``doc_id``, ``text_key``, ``item_id``, ``windows``
-    (matching ones), ``item_windows`` and ``changed`` (distinct values that differ: 0 for a
-    literal copy). Null and empty texts, and items of fewer than eight words, match nothing.
+    (matching ones), ``item_windows`` and ``changed`` (distinct values that differ in them: 0 for
+    a literal copy). Null and empty texts, and items of fewer than eight words, match nothing.
     Rows that repeat an id and text count as one document.
     """
     expose_package(docs.sparkSession)
@@ -124,14 +125,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                .select("doc", "text_key", "item", (F.col("d.position") - F.col("i.position")).alias("shift"),
                        F.col("i.position").alias("position"), pairs.alias("pairs")))
     values = F.array_distinct(F.flatten(F.collect_set("pairs")))
+    literal = F.forall("pairs", lambda p: p["was"] == p["now"])
+    fits = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda p: p["was"])))
+    changed = F.size(F.filter("values", lambda p: p["was"] != p["now"]))
     return (matches.groupBy("doc", "text_key", "item", "shift")
-            .agg(F.countDistinct("position").alias("windows"), values.alias("values"))
-            .where(F.size("values") == F.size(F.array_distinct(F.transform("values", lambda p: p["was"]))))
+            .agg(F.size(F.collect_set("position")).alias("all"), values.alias("values"),
+                 F.size(F.collect_set(F.when(literal, F.col("position")))).alias("literal"))
+            .select("doc", "text_key", "item", F.when(fits, F.col("all")).otherwise(F.col("literal")).alias("windows"),
+                    F.when(fits, changed).otherwise(0).alias("changed"))
             .join(lengths, "item")
             .where(F.col("windows") >= F.least(F.lit(LEAST_WINDOWS), F.ceil(F.col("item_windows") / 2)))
-            .withColumn("changed", F.size(F.filter("values", lambda p: p["was"] != p["now"])))
             .groupBy("doc", "text_key", "item", "item_windows")
-            .agg(F.max("windows").alias("windows"), F.min("changed").alias("changed"))
+            .agg(F.max("windows").cast("long").alias("windows"), F.min("changed").alias("changed"))
             .select(F.col("doc").cast(docs.schema[id_col].dataType).alias("doc_id"), "text_key",
                     F.col("item").cast(benchmark.schema[item_col].dataType).alias("item_id"),
                     "windows", "item_windows", "changed"))
