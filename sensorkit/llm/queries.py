@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorkit.llm.byte_bpe import decoder, encoder, read_file
 from sensorkit.llm.chat import format_conversations, formatted_digests
 from sensorkit.llm.decontaminate import contaminated
 from sensorkit.llm.exact_dedup import exact_duplicates
 from sensorkit.llm.language_id import identify_language, train_language_model
+from sensorkit.llm.lexical_search import search
 from sensorkit.llm.line_dedup import remove_repeated_lines
 from sensorkit.llm.mixing import mix_sources
 from sensorkit.llm.near_dedup import near_duplicates
 from sensorkit.llm.pseudo_likelihood import score_texts, train_masked_model
 from sensorkit.llm.tables import read_table
+from sensorkit.llm.token_alignment import align_tokens
 from sensorkit.llm.toxicity import score_toxicity, train_toxicity_model
 from sensorkit.llm.warc import read_archives, write_archives
 
@@ -89,3 +94,31 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pseudo-likelihood of each document under a model trained on all of them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return score_texts(docs, train_masked_model(docs))
+
+
+def _tokenizer(folder: str | None, name: str) -> bytes:
+    return read_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
+
+
+def aligned_document_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document; ``tokenizers`` is the folder of their files."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    files = (_tokenizer(tokenizers, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return align_tokens(docs, *files).select(
+        "row.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+        F.coalesce(F.sha2("groups", 256), F.lit("")).alias("groups_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their words."""
+    return search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of each document's tokens and of the text decoded from them."""
+    ranks = _tokenizer(tokenizers, "byte_bpe_multi_50k.tiktoken")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", encoder(ranks)("text").alias("ids"))
+    return docs.withColumn("decoded", decoder(ranks)("ids")).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
