@@ -30,6 +30,23 @@ def temp_jump_alert(df: DataFrame, threshold: float = 10.0, key: str = "id", ord
         order, key, "last_temp", value)
 
 
+def record_highs(df: DataFrame, key: str = "id", order: str = "seq", value: str = "temperature",
+                 rows: int | None = None) -> DataFrame:
+    """Rows whose value beats all earlier ones of their key: order, key, record_temp and
+    record_seq (the value beaten and the first row that held it), value."""
+    held = F.struct(F.col(value).alias("temp"), (-F.col(order)).alias("minus"))
+    best = keyed_scan(df, [key], [order], [Running("_best", "max", held, inclusive=False)], rows=rows)
+    return best.where(F.col(value) > F.col("_best.temp")).select(
+        order, key, F.col("_best.temp").alias("record_temp"), (-F.col("_best.minus")).alias("record_seq"), value)
+
+
+def records(df: DataFrame, key: str = "id", order: str = "seq", value: str = "temperature") -> DataFrame:
+    """The highest value of each key and the first row that holds it: key, record_temp, record_seq."""
+    best = F.max(F.struct(F.col(value).alias("temp"), (-F.col(order)).alias("minus"))).alias("_best")
+    return df.groupBy(key).agg(best).select(
+        key, F.col("_best.temp").alias("record_temp"), (-F.col("_best.minus")).alias("record_seq"))
+
+
 def rising_temp_alert(df: DataFrame, interval_seconds: float = 10.0, key: str = "id", order: str = "seq",
                       value: str = "temperature", clock: str = "proc_time",
                       initial: float = SMALLEST_POSITIVE_DOUBLE, rows: int | None = None) -> DataFrame:

@@ -108,3 +108,19 @@ def count_window_avg(df: DataFrame, size: int = 10, slide: int = 2, key: str = "
     return (blocks.select(order, key, "_k", "_b", "_own", F.avg(value).over(w).alias("avg_temp"))
             .where((F.col("_b") == F.col("_own")) & (F.col("_k") % slide == 0))
             .select(order, key, "avg_temp"))
+
+
+def high_episodes(df: DataFrame, threshold: float = 30.0, key: str = "id", time: str = "timestamp", order: str = "seq",
+                  value: str = "temperature", rows: int | None = None) -> DataFrame:
+    """Stretches in which a key's values stay above ``threshold``, in event-time order.
+
+    An episode's rows share the number of lower rows before them, so a keyed scan and one
+    aggregate find all episodes, however long they are. Output: first_seq, key, start_time,
+    end_time, readings, max_temp.
+    """
+    high = F.col(value) > threshold
+    numbered = keyed_scan(df, [key], [time, order], [Running("_lows", "sum", F.when(high, 0).otherwise(1))], rows=rows)
+    return numbered.where(high).groupBy(key, "_lows").agg(
+        F.min_by(order, F.struct(time, order)).alias("first_seq"), F.min(time).alias("start_time"),
+        F.max(time).alias("end_time"), F.count("*").alias("readings"), F.max(value).alias("max_temp")).select(
+        "first_seq", key, "start_time", "end_time", "readings", "max_temp")

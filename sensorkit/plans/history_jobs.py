@@ -65,3 +65,25 @@ SELECT id, CASE WHEN ts >= 100000000000 THEN ts // 1000 ELSE ts END AS timestamp
        sum(f)::BIGINT AS file_count, sum(t)::BIGINT AS topic_count
 FROM n WHERE ts IS NOT NULL AND isfinite(temp) GROUP BY ALL
 """
+
+
+def daily_report(history: DataFrame, threshold: float = 30.0) -> DataFrame:
+    """Temperatures per sensor and UTC day: id, day_start (epoch seconds), readings, min_temp, max_temp,
+    avg_temp, high_readings (those above ``threshold``)."""
+    day = F.col("timestamp") - F.pmod("timestamp", F.lit(86_400))
+    return history.groupBy("id", day.alias("day_start")).agg(
+        F.count("*").alias("readings"), F.min("temperature").alias("min_temp"), F.max("temperature").alias("max_temp"),
+        F.avg("temperature").alias("avg_temp"), F.count_if(F.col("temperature") > threshold).alias("high_readings"))
+
+
+def daily_sensor_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily report over the merged history of landed files and topic; repeated readings count once."""
+    return daily_report(unify_readings(read_sensor_log(spark, data_dir), read_topic(spark, data_dir))[0])
+
+
+DAILY_SENSOR_REPORT_SQL = f"""
+SELECT id, timestamp - ((timestamp % 86400) + 86400) % 86400 AS day_start, count(*) AS readings,
+       min(temperature) AS min_temp, max(temperature) AS max_temp, avg(temperature) AS avg_temp,
+       count(*) FILTER (temperature > 30) AS high_readings
+FROM ({UNIFIED_READINGS_SQL}) GROUP BY ALL
+"""

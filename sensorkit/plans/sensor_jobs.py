@@ -499,6 +499,22 @@ SELECT id, st AS session_start, max(timestamp) + 60 AS session_end, count(*) AS
 """
 
 
+def high_temp_episodes(spark: SparkSession, data_dir: str, threshold: float = 30.0) -> DataFrame:
+    """Stretches of event time in which a sensor stays above ``threshold``, one row each."""
+    return windows.high_episodes(_usable(spark, data_dir), threshold)
+
+
+HIGH_TEMP_EPISODES_SQL = f"""
+WITH r AS (SELECT *, temperature > 30 AS high,
+                  sum(CASE WHEN temperature > 30 THEN 0 ELSE 1 END) OVER (
+                    PARTITION BY id ORDER BY timestamp, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS lows
+           FROM readings WHERE {USABLE})
+SELECT first(seq ORDER BY timestamp, seq) AS first_seq, id, min(timestamp) AS start_time, max(timestamp) AS end_time,
+       count(*) AS readings, max(temperature) AS max_temp
+FROM r WHERE high GROUP BY id, lows
+"""
+
+
 def _late_sql(delay: int) -> str:
     return f"""
 WITH r AS (SELECT seq, id, timestamp, temperature FROM readings WHERE {USABLE}),

@@ -16,9 +16,11 @@ from sensorkit.operators.windows import proc_time_windows
 from sensorkit.operators.words import tokenize, word_count
 from sensorkit.operators.words import word_count_running as number_words
 from sensorkit.plans.topic_jobs import filtered_csv, ingest_raw, parse_records, reading_texts
-from sensorkit.sinks.files import write_outputs
+from sensorkit.sinks.files import epoch_writer, write_outputs
+from sensorkit.sources.files import number_lines
 from sensorkit.streaming import processors as P
 from sensorkit.streaming.runner import to_epochs
+from sensorkit.streaming.totals import RunningTotals
 
 
 def _usable(readings: DataFrame) -> DataFrame:
@@ -121,38 +123,36 @@ def group_count_avg_updates(readings: DataFrame, output: str, checkpoint: str) -
 
 def word_count_updates(lines: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
     """Word counts over landed text files in update mode: changed counts per micro-batch."""
-    counts = word_count(tokenize(lines))
-    return to_epochs(counts, output, checkpoint, mode="update")
+    return to_epochs(word_count(tokenize(lines, keep=())), output, checkpoint, mode="update")
 
 
-def word_count_running_updates(lines: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
+def word_count_running_updates(lines: DataFrame, output: str, checkpoint: str, span: int = 20) -> DataStreamWriter:
     """Per word occurrence, in (file, line_no, pos) order, the word's count so far.
 
     Each micro-batch numbers its own occurrences with the chunked scan and adds the counts of
-    all earlier batches. Rows go to ``output/data``; ``output/totals`` gets the count of every
-    word so far, which the next batch reads. A replayed batch rewrites its own folders.
+    all earlier batches. Rows go to ``output/data``, the batch's own counts to ``output/totals``. A
+    replayed batch rewrites its own folders.
     """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        tokens = tokenize(batch)
-        rows, counts = number_words(tokens), word_count(tokens).withColumnRenamed("count", "_new")
-        before = batch.sparkSession.createDataFrame([], "word string, _before long")
-        if epoch_id > 0:
-            before = (batch.sparkSession.read.schema("word string, count long")
-                      .parquet(f"{output}/totals/_epoch={epoch_id - 1}").withColumnRenamed("count", "_before"))
-        earlier = F.coalesce(F.col("_before"), F.lit(0))
-        (rows.join(before, "word", "left").select("file", "line_no", "pos", "word", (F.col("count") + earlier).alias("count"))
+        tokens = tokenize(number_lines(batch))
+        totals = RunningTotals(batch.sparkSession, f"{output}/totals", "word", span=span)
+        rows = number_words(tokens).join(totals.before(epoch_id), "word", "left")
+        count = F.col("count") + F.coalesce("total", F.lit(0))
+        (rows.select("file", "line_no", "pos", "word", count.alias("count"))
          .write.mode("overwrite").parquet(f"{output}/data/_epoch={epoch_id}"))
-        (counts.join(before, "word", "full").select("word", (earlier + F.coalesce("_new", F.lit(0))).alias("count"))
-         .write.mode("overwrite").parquet(f"{output}/totals/_epoch={epoch_id}"))
+        totals.add(epoch_id, word_count(tokens).withColumnRenamed("count", "total"))
 
     expose_package(lines.sparkSession)
     return lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
 
 
 def lines_copy(lines: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
-    """Landed lines appended as they arrive, each file once."""
-    return to_epochs(lines, output, checkpoint)
+    """Landed lines with their numbers appended as they arrive, each file once."""
+    write = epoch_writer(output)
+    expose_package(lines.sparkSession)
+    return (lines.writeStream.foreachBatch(lambda batch, epoch_id: write(number_lines(batch), epoch_id))
+            .option("checkpointLocation", checkpoint))
 
 
 def topic_raw_copy(records: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
@@ -234,14 +234,13 @@ def parse_landed_files(lines: DataFrame, output: str, quarantine: str, checkpoin
     from sensorkit.functions.parse import parse_readings
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
+        numbered = number_lines(batch).persist()
         try:
-            valid, rejected = parse_readings(batch.dropDuplicates(["file", "line_no"]), "line",
-                                             keep=("file", "line_no"))
+            valid, rejected = parse_readings(numbered, "line", keep=("file", "line_no"))
             valid.write.mode("overwrite").parquet(f"{output}/_epoch={epoch_id}")
             rejected.write.mode("overwrite").parquet(f"{quarantine}/_epoch={epoch_id}")
         finally:
-            batch.unpersist()
+            numbered.unpersist()
 
     expose_package(lines.sparkSession)
     return lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)

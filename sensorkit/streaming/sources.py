@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorkit import schema
-from sensorkit.sources.files import _relative, lines_of_files
+from sensorkit.sources.files import raw_lines
 
 
 def landed_table_stream(spark: SparkSession, folder: str, table_schema: T.StructType = schema.READINGS_TABLE,
@@ -24,17 +24,15 @@ def landed_table_stream(spark: SparkSession, folder: str, table_schema: T.Struct
 
 
 def landed_lines_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Lines of text files landed in ``folder``: file (path relative to the folder), line_no
-    (1-based) and line exactly as stored, carriage returns and spaces included.
+    """Lines of text files landed in ``folder`` or below it, exactly as stored, with their file.
 
-    Files in subfolders are included. Each file is read whole by one task and split at line
-    feeds; a final line feed does not start an extra empty line.
+    Large files are read by several tasks. Jobs that need line numbers add them to each
+    micro-batch with ``sensorkit.sources.files.number_lines``.
     """
-    reader = spark.readStream.option("recursiveFileLookup", "true")
+    reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    raw = reader.text(folder, wholetext=True).select(_relative(F.col("_metadata.file_path"), folder).alias("file"), "value")
-    return lines_of_files(raw)
+    return raw_lines(reader, folder)
 
 
 def kafka_topic_stream(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest",
