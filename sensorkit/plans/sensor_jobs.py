@@ -7,6 +7,9 @@ beside it as a ``*_SQL`` constant (DuckDB dialect, tables as views under their n
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -277,9 +280,20 @@ def id_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 ID_LENGTHS_SQL = "SELECT seq, id, length(id)::INTEGER AS id_length FROM readings"
 
 
-def id_with_task_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading's id and the index of the task that mapped it, with per-task hooks."""
-    return udfs.with_task_index(read_readings(spark, data_dir))
+def _log_start(task: dict) -> None:
+    task["log"] = logging.getLogger(__name__)
+    task["log"].info("task %s begins", task["task"])
+
+
+def _log_end(task: dict) -> None:
+    task["log"].info("task %s ends", task["task"])
+
+
+def id_with_task_index(spark: SparkSession, data_dir: str, setup: Callable[[dict], None] = _log_start,
+                       teardown: Callable[[dict], None] = _log_end) -> DataFrame:
+    """Every reading's id and the index of the task that mapped it. ``setup`` runs before a task's first
+    row and ``teardown`` after its last; by default they log the task."""
+    return udfs.with_task_index(read_readings(spark, data_dir), setup=setup, teardown=teardown)
 
 
 def select_sensor_rows(spark: SparkSession, data_dir: str, sensor: str = "sensor_1") -> DataFrame:

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from sensorkit.sinks.services import for_each_task
+
 
 def publish(df: DataFrame, servers: str, topic: str, checkpoint: str | None = None):
     """Write the ``value`` (and ``key`` if present) column to a Kafka topic.
@@ -20,6 +25,25 @@ def publish(df: DataFrame, servers: str, topic: str, checkpoint: str | None = No
             .option("checkpointLocation", checkpoint).start())
 
 
+def message_sender(topic: str, make_producer: Callable[[], object]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that publishes the ``value`` column from the executors.
+
+    Each message names its source record (partition:offset) in the header ``source``. A replayed batch
+    sends the same messages again, and consumers drop those whose source they have seen.
+    """
+
+    def send(batches: Iterator[pa.RecordBatch], producer) -> None:
+        for batch in batches:
+            for partition, offset, value in zip(*(batch[name].to_pylist() for name in ("partition", "offset", "value"))):
+                producer.send(topic, value=value.encode(), headers=[("source", f"{partition}:{offset}".encode())])
+            producer.flush()
+
+    def write(messages: DataFrame, epoch_id: int) -> None:
+        for_each_task(messages.select("partition", "offset", "value"), make_producer, send)
+
+    return write
+
+
 def console(df: DataFrame, label: str | None = None):
     """Print every row, or start a console sink for a stream, prefixed with ``label> `` when given.
 

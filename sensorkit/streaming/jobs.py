@@ -5,16 +5,21 @@ a live service) and the checkpoint keeps source positions and state across resta
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sensorkit.functions.numbers import is_usable
+from sensorkit.functions.parse import parse_readings
 from sensorkit.session import expose_package
-from sensorkit.operators.routing import side_output_streams
+from sensorkit.operators.leaders import highest_over_time
+from sensorkit.operators.routing import connect, side_output_streams
 from sensorkit.operators.windows import proc_time_windows
 from sensorkit.operators.words import tokenize, word_count
 from sensorkit.operators.words import word_count_running as number_words
+from sensorkit.plans.scan import Running, keyed_scan
 from sensorkit.plans.topic_jobs import filtered_csv, ingest_raw, parse_records, reading_texts
 from sensorkit.sinks.files import epoch_writer, write_outputs
 from sensorkit.sources.files import number_lines
@@ -23,6 +28,9 @@ from sensorkit.streaming.runner import to_epochs
 from sensorkit.streaming.totals import RunningTotals
 
 
+BatchFunction = Callable[[DataFrame, int], None]
+
+
 def _usable(readings: DataFrame) -> DataFrame:
     return readings.where(is_usable(F.col("temperature")))
 
@@ -68,6 +76,48 @@ def rolling_states(readings: DataFrame, output: str, checkpoint: str) -> DataStr
     return to_epochs(_stateful(readings, P.RollingState(), P.ROLLING_STATE_OUTPUT), output, checkpoint)
 
 
+def record_highs(readings: DataFrame, records: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
+    """Readings that beat their sensor's record. The first run starts from ``records`` (id, record_temp,
+    record_seq), for example those of a history that a batch job has handled; later runs go on from the
+    checkpoint."""
+    use_rocksdb_state(readings.sparkSession)
+    found = (_usable(readings).select("seq", "id", "temperature").groupBy("id").transformWithStateInPandas(
+        statefulProcessor=P.RecordHigh(), outputStructType=P.RECORD_OUTPUT, outputMode="Append", timeMode="None",
+        initialState=records.groupBy("id")))
+    return to_epochs(found, output, checkpoint)
+
+
+def feed_divergence(readings: DataFrame, records: DataFrame, output: str, checkpoint: str,
+                    threshold: float = 10.0) -> DataStreamWriter:
+    """Readings at least ``threshold`` away from what their sensor last sent to the topic before them.
+
+    Both streams must come in the order of their times (arrival and producer time). The slower one's
+    watermark decides which readings can be compared.
+    """
+    use_rocksdb_state(readings.sparkSession)
+    clock = lambda stream, name: stream.withColumn("at", F.col(name)).withWatermark("at", "1 millisecond")
+    sent = parse_readings(clock(records, "ts"), "value", keep=("at", "partition", "offset"))[0]
+    both = connect(clock(_usable(readings), "proc_time").select("at", "id", "seq", "temperature"),
+                   sent.select("at", "id", F.col("partition").cast("long"), "offset", "temperature"))
+    found = (both.withColumn("clock", F.unix_micros("at")).groupBy("id").transformWithStateInPandas(
+        statefulProcessor=P.FeedDivergence(threshold), outputStructType=P.DIVERGENCE_OUTPUT,
+        outputMode="Append", timeMode="EventTime"))
+    return to_epochs(found, output, checkpoint)
+
+
+def session_changelog(readings: DataFrame, output: str, checkpoint: str, gap_s: int = 60) -> DataStreamWriter:
+    """Each sensor's activity sessions as a changelog that late readings correct."""
+    return to_epochs(_stateful(readings, P.SessionChangelog(gap_s), P.SESSION_OUTPUT), output, checkpoint)
+
+
+def count_window_state(spark: SparkSession, checkpoint: str, slide: int = 2) -> DataFrame:
+    """What a stopped ``count_window_averages`` stream holds: id, readings, last_temps, and waiting (whether
+    the last reading is in no emitted mean yet)."""
+    state = spark.read.format("statestore").option("stateVarName", "window").load(checkpoint)
+    return state.select("key.id", "value.readings", "value.last_temps").withColumn(
+        "waiting", F.col("readings") % slide != 0)
+
+
 def tumbling_windows(readings: DataFrame, output: str, checkpoint: str, size: str = "15 seconds",
                      delay: str = "0 seconds") -> DataStreamWriter:
     """Count and temperature sum per sensor and processing-time window, each emitted once: when
@@ -136,7 +186,7 @@ def word_count_running_updates(lines: DataFrame, output: str, checkpoint: str, s
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         tokens = tokenize(number_lines(batch))
-        totals = RunningTotals(batch.sparkSession, f"{output}/totals", "word", span=span)
+        totals = RunningTotals(batch.sparkSession, f"{output}/totals", "word string, total long", span)
         rows = number_words(tokens).join(totals.before(epoch_id), "word", "left")
         count = F.col("count") + F.coalesce("total", F.lit(0))
         (rows.select("file", "line_no", "pos", "word", count.alias("count"))
@@ -147,6 +197,28 @@ def word_count_running_updates(lines: DataFrame, output: str, checkpoint: str, s
     return lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
 
 
+def highest_means(readings: DataFrame, output: str, checkpoint: str, span: int = 20) -> DataStreamWriter:
+    """For every reading, the highest mean temperature that any sensor has after it: seq, id, avgTemp.
+
+    Rows go to ``output/data``, each micro-batch's counts and sums per sensor to ``output/totals``.
+    """
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        rows = _usable(batch).select("seq", "id", "temperature")
+        totals = RunningTotals(batch.sparkSession, f"{output}/totals", "id string, n long, total double", span)
+        before = totals.before(epoch_id)
+        own = keyed_scan(rows, ["id"], ["seq"], [Running("_n", "count"), Running("_total", "sum", F.col("temperature"))])
+        zero = F.lit(0)
+        mean = (F.col("_total") + F.coalesce("total", zero)) / (F.col("_n") + F.coalesce("n", zero))
+        highest = highest_over_time(own.join(before, "id", "left").select("seq", "id", mean.alias("avgTemp")),
+                                    before.select("id", (F.col("total") / F.col("n")).alias("avgTemp")), value="avgTemp")
+        highest.write.mode("overwrite").parquet(f"{output}/data/_epoch={epoch_id}")
+        totals.add(epoch_id, rows.groupBy("id").agg(F.count("*").alias("n"), F.sum("temperature").alias("total")))
+
+    expose_package(readings.sparkSession)
+    return readings.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+
+
 def lines_copy(lines: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
     """Landed lines with their numbers appended as they arrive, each file once."""
     write = epoch_writer(output)
@@ -190,14 +262,21 @@ def topic_side_outputs(records: DataFrame, output: str, checkpoint: str, thresho
     return records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
 
 
-def topic_republish_csv(records: DataFrame, output: str, checkpoint: str, sensor: str = "sensor_6") -> DataStreamWriter:
-    """One sensor's readings as '<id>,<temp>' messages, ready for the output topic."""
-    return to_epochs(filtered_csv(records, sensor), output, checkpoint)
+def topic_republish_csv(records: DataFrame, send: BatchFunction, checkpoint: str,
+                        sensor: str = "sensor_6") -> DataStreamWriter:
+    """Publish one sensor's readings as '<id>,<temp>' messages; ``send`` delivers each micro-batch, for
+    example ``sensorkit.sinks.topics.message_sender``."""
+    return _republish(filtered_csv(records, sensor), send, checkpoint)
 
 
-def topic_republish_text(records: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
-    """Every valid reading rendered as a reading text, ready for the output topic."""
-    return to_epochs(reading_texts(records), output, checkpoint)
+def topic_republish_text(records: DataFrame, send: BatchFunction, checkpoint: str) -> DataStreamWriter:
+    """Publish every valid reading as a reading text."""
+    return _republish(reading_texts(records), send, checkpoint)
+
+
+def _republish(messages: DataFrame, send: BatchFunction, checkpoint: str) -> DataStreamWriter:
+    expose_package(messages.sparkSession)
+    return messages.writeStream.foreachBatch(send).option("checkpointLocation", checkpoint)
 
 
 def running_count(readings: DataFrame, output: str, checkpoint: str, order: str = "seq") -> DataStreamWriter:
@@ -231,8 +310,6 @@ def running_count(readings: DataFrame, output: str, checkpoint: str, order: str
 def parse_landed_files(lines: DataFrame, output: str, quarantine: str, checkpoint: str) -> DataStreamWriter:
     """Landed CSV reading files to a typed table, and lines that do not parse, with file,
     line number and reason, to a quarantine folder. A file is read once, also after a restart."""
-    from sensorkit.functions.parse import parse_readings
-
     def write(batch: DataFrame, epoch_id: int) -> None:
         numbered = number_lines(batch).persist()
         try:

@@ -9,6 +9,7 @@ is the source's: files are read oldest first, topic partitions in offset order.
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,14 +43,11 @@ class JumpAlert(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         frame = _rows(rows, "seq")
-        previous = self.last.get()[0] if self.last.exists() else None
-        out = []
-        for seq, temp in zip(frame["seq"].tolist(), frame["temperature"].tolist()):
-            if previous is not None and abs(temp - previous) >= self.threshold:
-                out.append((seq, key[0], previous, temp))
-            previous = temp
-        self.last.update((previous,))
-        yield pd.DataFrame(out, columns=["seq", "id", "last_temp", "temperature"])
+        seq, temp = frame["seq"].to_numpy(), frame["temperature"].to_numpy()
+        previous = np.append(self.last.get()[0] if self.last.exists() else np.nan, temp[:-1])
+        jump = np.abs(temp - previous) >= self.threshold  # never true for the key's first reading
+        self.last.update((float(temp[-1]),))
+        yield pd.DataFrame({"seq": seq[jump], "id": key[0], "last_temp": previous[jump], "temperature": temp[jump]})
 
     def close(self) -> None:
         pass
@@ -63,32 +61,24 @@ COUNT_WINDOW_OUTPUT = T.StructType([
 
 class CountWindowAverage(StatefulProcessor):
     """On every ``slide``-th reading of a key, the mean of its last ``size`` readings.
-    State: the reading counter and the last ``size - 1`` temperatures."""
+    State: the number of readings and the last ``size`` temperatures."""
 
     def __init__(self, size: int = 10, slide: int = 2):
         self.size, self.slide = size, slide
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("window", "k long, recent array<double>")
+        self.state = handle.getValueState("window", "readings long, last_temps array<double>")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         frame = _rows(rows, "seq")
-        k, recent = (0, [])
-        if self.state.exists():
-            stored = self.state.get()
-            k, recent = int(stored[0]), list(stored[1])
-        out = []
-        for seq, temp in zip(frame["seq"].tolist(), frame["temperature"].tolist()):
-            k += 1
-            recent.append(temp)
-            recent = recent[-self.size:]
-            if k % self.slide == 0:
-                total = 0.0
-                for value in recent:
-                    total += value
-                out.append((seq, key[0], total / len(recent)))
-        self.state.update((k, recent[-(self.size - 1):] if self.size > 1 else []))
-        yield pd.DataFrame(out, columns=["seq", "id", "avg_temp"])
+        before, recent = self.state.get() if self.state.exists() else (0, [])
+        temps = pd.Series(np.concatenate([np.array(recent, float), frame["temperature"].to_numpy()]))
+        number = np.arange(before + 1, before + len(frame) + 1)
+        emits = number % self.slide == 0
+        windows = np.lib.stride_tricks.sliding_window_view(np.append(np.full(self.size - 1, np.nan), temps), self.size)
+        means = np.nanmean(windows[len(recent):][emits], axis=1) if emits.any() else np.zeros(0)
+        self.state.update((int(number[-1]), temps.iloc[-self.size:].tolist()))
+        yield pd.DataFrame({"seq": frame["seq"].to_numpy()[emits], "id": key[0], "avg_temp": means})
 
     def close(self) -> None:
         pass
@@ -109,18 +99,16 @@ class RetractChangelog(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         frame = _rows(rows, "seq")
-        cnt, total = (0, 0.0)
-        if self.state.exists():
-            stored = self.state.get()
-            cnt, total = int(stored[0]), float(stored[1])
-        out = []
-        for seq, temp in zip(frame["seq"].tolist(), frame["temperature"].tolist()):
-            if cnt > 0:
-                out.append((seq, False, key[0], cnt, total / cnt))
-            cnt, total = cnt + 1, total + temp
-            out.append((seq, True, key[0], cnt, total / cnt))
-        self.state.update((cnt, total))
-        yield pd.DataFrame(out, columns=["seq", "is_add", "id", "cnt", "avgTemp"])
+        before, total = self.state.get() if self.state.exists() else (0, 0.0)
+        cnt = np.arange(before, before + len(frame) + 1)
+        total = np.cumsum(np.append(total, frame["temperature"].to_numpy()))
+        mean = total / np.maximum(cnt, 1)
+        self.state.update((int(cnt[-1]), float(total[-1])))
+        # Each reading takes back the row before it and adds its own.
+        out = pd.DataFrame({"seq": np.repeat(frame["seq"].to_numpy(), 2), "is_add": np.tile([False, True], len(frame)),
+                            "id": key[0], "cnt": np.stack([cnt[:-1], cnt[1:]], 1).ravel(),
+                            "avgTemp": np.stack([mean[:-1], mean[1:]], 1).ravel()})
+        yield out[out["cnt"] > 0]
 
     def close(self) -> None:
         pass
@@ -166,6 +154,183 @@ class RollingState(StatefulProcessor):
         pass
 
 
+RECORD_OUTPUT = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
+    T.StructField("record_temp", T.DoubleType()), T.StructField("record_seq", T.LongType()),
+    T.StructField("temperature", T.DoubleType()),
+])
+
+
+class RecordHigh(StatefulProcessor):
+    """Readings that beat their key's record. State: the record and the first reading that held it.
+
+    Records found elsewhere, with columns record_temp and record_seq, may be the state to start from.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("record", "temp double, seq long")
+
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        for temp, seq in zip(initialState["record_temp"].tolist(), initialState["record_seq"].tolist()):
+            self.state.update((temp, seq))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        frame = _rows(rows, "seq")
+        seq, temp = frame["seq"].to_numpy(), frame["temperature"].to_numpy()
+        known = self.state.exists()
+        record, holder = self.state.get() if known else (temp[0], seq[0])
+        highest = np.maximum.accumulate(np.append(record, temp))
+        beats = np.flatnonzero(temp > highest[:-1])
+        holders = np.append(holder, seq[beats])
+        self.state.update((float(highest[-1]), int(holders[-1])))
+        yield pd.DataFrame({"seq": seq[beats], "id": key[0], "record_temp": highest[beats],
+                            "record_seq": holders[:-1], "temperature": temp[beats]})
+
+    def close(self) -> None:
+        pass
+
+
+DIVERGENCE_OUTPUT = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
+    T.StructField("topic_temp", T.DoubleType()), T.StructField("temperature", T.DoubleType()),
+])
+
+
+class FeedDivergence(StatefulProcessor):
+    """Readings at least ``threshold`` away from what their key last sent to the topic.
+
+    The input holds both streams: readings have a ``seq``, topic records a ``partition`` and ``offset``. A
+    reading waits until the watermark of both streams has passed it, so the topic record it is
+    compared with doesn't depend on which stream is ahead. State: the waiting readings, and the topic
+    records from the newest that a waiting or later reading can need.
+    """
+
+    def __init__(self, threshold: float = 10.0):
+        self.threshold = threshold
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.readings = handle.getValueState("readings", "at array<long>, seq array<long>, temp array<double>")
+        self.records = handle.getValueState(
+            "records", "at array<long>, partition array<long>, offset array<long>, temp array<double>")
+
+    @staticmethod
+    def _held(state) -> list[np.ndarray] | None:
+        return [np.array(column) for column in state.get()] if state.exists() else None
+
+    @staticmethod
+    def _keep(state, columns: list[np.ndarray]) -> None:
+        if len(columns[0]):
+            state.update(tuple(column.tolist() for column in columns))
+        else:
+            state.clear()
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        frame = pd.concat(list(rows), ignore_index=True)
+        reading = frame["seq"].notna()
+        for state, part, names in ((self.readings, frame[reading], ["seq"]),
+                                   (self.records, frame[~reading], ["partition", "offset"])):
+            if len(part):
+                columns = [part[name].to_numpy(np.int64) for name in ["clock", *names]] + [part["temperature"].to_numpy()]
+                held = self._held(state)
+                self._keep(state, columns if held is None else [np.append(a, b) for a, b in zip(held, columns)])
+        if reading.any():
+            self.handle.registerTimer(int(frame["clock"][reading].max()) // 1000 + 1)
+        yield pd.DataFrame(columns=[f.name for f in DIVERGENCE_OUTPUT.fields])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        passed = expiredTimerInfo.getExpiryTimeInMs() * 1000
+        readings, records = self._held(self.readings), self._held(self.records)
+        if readings is None or records is None:
+            return
+        records = [column[np.lexsort(records[2::-1])] for column in records]
+        at, seq, temp = readings
+        due = at < passed
+        last = np.searchsorted(records[0], at, side="right") - 1
+        topic = records[3][np.maximum(last, 0)]
+        found = due & (last >= 0) & (np.abs(temp - topic) >= self.threshold)
+        yield pd.DataFrame({"seq": seq[found], "id": key[0], "topic_temp": topic[found], "temperature": temp[found]})
+        self._keep(self.readings, [column[~due] for column in readings])
+        first = max(np.searchsorted(records[0], passed) - 1, 0)
+        self._keep(self.records, [column[first:] for column in records])
+
+    def close(self) -> None:
+        pass
+
+
+SESSION_OUTPUT = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("is_add", T.BooleanType()), T.StructField("id", T.StringType()),
+    T.StructField("session_start", T.LongType()), T.StructField("session_end", T.LongType()),
+    T.StructField("count", T.LongType()),
+])
+
+
+class SessionChangelog(StatefulProcessor):
+    """The sessions of a key as a changelog: each reading takes back the sessions it changes, also when it
+    joins two, and adds the one that now holds it. Readings may be late by any time.
+
+    State: per stretch of ``STRETCH`` seconds the sessions that begin in it. Only the stretches near a
+    batch's readings are read and written, however long the key's history is.
+    """
+
+    STRETCH = 86_400
+
+    def __init__(self, gap: int = 60):
+        self.gap = gap
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.sessions = handle.getMapState("sessions", "stretch long", "begin array<long>, last array<long>, n array<long>")
+        # The longest session so far tells how far back a session that reaches a reading can begin.
+        self.longest = handle.getValueState("longest", "seconds long")
+
+    def _load(self, times: np.ndarray, reach: int) -> tuple[list[list[int]], dict[int, int]]:
+        known = {}
+        first, last = (times - reach) // self.STRETCH, (times + self.gap) // self.STRETCH
+        wanted = np.unique(np.concatenate([np.arange(a, b + 1) for a, b in set(zip(first.tolist(), last.tolist()))]))
+        held = []
+        for stretch in wanted.tolist():
+            if self.sessions.containsKey((stretch,)):
+                columns = self.sessions.getValue((stretch,))
+                known[stretch] = len(columns[0])
+                held += [list(row) for row in zip(*columns)]
+        return sorted(held), known
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        frame = _rows(rows, "seq")
+        times = frame["timestamp"].to_numpy()
+        longest = self.longest.get()[0] if self.longest.exists() else 0
+        held, known = self._load(times, longest + self.gap)
+        out = []
+        for seq, time in zip(frame["seq"].tolist(), times.tolist()):
+            # Sessions don't touch, so those within the gap are the last to begin before and the first after.
+            at = bisect_right(held, [time, math.inf])
+            low = at - 1 if at and held[at - 1][1] >= time - self.gap else at
+            high = at + 1 if at < len(held) and held[at][0] <= time + self.gap else at
+            merged = [time, time, 1]
+            for begin, last, n in held[low:high]:
+                out.append((seq, False, key[0], begin, last + self.gap, n))
+                merged = [min(begin, merged[0]), max(last, merged[1]), n + merged[2]]
+            held[low:high] = [merged]
+            longest = max(longest, merged[1] - merged[0])
+            out.append((seq, True, key[0], merged[0], merged[1] + self.gap, merged[2]))
+        self._store(held, known)
+        self.longest.update((longest,))
+        yield pd.DataFrame(out, columns=[f.name for f in SESSION_OUTPUT.fields])
+
+    def _store(self, held: list[list[int]], known: dict[int, int]) -> None:
+        stretches: dict[int, list[list[int]]] = {stretch: [] for stretch in known}
+        for session in held:
+            stretches.setdefault(session[0] // self.STRETCH, []).append(session)
+        for stretch, sessions in stretches.items():
+            if sessions:
+                self.sessions.updateValue((stretch,), tuple(map(list, zip(*sessions))))
+            else:
+                self.sessions.removeKey((stretch,))
+
+    def close(self) -> None:
+        pass
+
+
 RISING_ALERT_OUTPUT = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("alert_time", T.TimestampType()),
     T.StructField("last_temp", T.DoubleType()),
