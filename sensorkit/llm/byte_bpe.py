@@ -28,39 +28,9 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pieces whose tokens a worker remembers, and the longest such piece in characters.
-REMEMBERED, LONGEST = 500_000, 100
-
-
-class RankQueue:
-    """Positions by rank; gives the lowest rank first and its positions in ascending order."""
-
-    def __init__(self, ranks: int):
-        self.buckets: dict[int, list[int]] = {}
-        self.low = [0] * (ranks // 256 + 1)  # a bit per rank
-        self.top = 0  # a bit per entry of low
-
-    def push(self, rank: int, at: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket:
-            heappush(bucket, at)
-        else:
-            self.buckets[rank] = [at]
-            self.low[rank >> 8] |= 1 << (rank & 255)
-            self.top |= 1 << (rank >> 8)
-
-    def pop(self) -> tuple[int, int]:
-        top = self.top
-        i = (top & -top).bit_length() - 1
-        low = self.low[i]
-        rank = (i << 8) + (low & -low).bit_length() - 1
-        bucket = self.buckets[rank]
-        if len(bucket) > 1:
-            return rank, heappop(bucket)
-        del self.buckets[rank]
-        self.low[i] = low = low & (low - 1)
-        if not low:
-            self.top = top & (top - 1)
-        return rank, bucket[0]
+REMEMBERED, LONGEST = 1_200_000, 100
+
+_BIT = [1 << i for i in range(256)]
 
 
 class BytePairs(dict):
@@ -72,7 +42,9 @@ class BytePairs(dict):
         entries = (line.split() for line in rank_lines.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.queue = RankQueue(max(self.tokens))
+        # The queue: a position by rank, or a heap of several; a bit per rank in use, 256 to an entry.
+        self.buckets: dict[int, int | list[int]] = {}
+        self.used = [0] * (max(self.tokens) // 256 + 1)
         self.split = regex.compile(pattern).findall
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
@@ -85,37 +57,59 @@ class BytePairs(dict):
 
     def merged(self, piece: bytes) -> tuple[int, ...]:
         """The tokens of one piece. A piece that is a token as a whole is that token."""
-        rank_of, queue, size = self.ranks.get, self.queue, len(piece)
-        push, pop = queue.push, queue.pop
+        rank_of = self.ranks.get
         whole = rank_of(piece)
         if whole is not None:
             return (whole,)
         # Parts form a list linked both ways, each named by its first byte. pair[i]: the rank
         # of part i together with the next.
-        after = [*range(1, size + 1), size]
-        before = [*range(-1, size)]
-        pair = [rank_of(piece[i:i + 2]) for i in range(size)]
-        pair[-1] = None
-        for at, rank in enumerate(pair):
-            if rank is not None:
-                push(rank, at)
-        while queue.top:
-            rank, at = pop()
-            if pair[at] != rank:
-                continue
+        size = len(piece)
+        after, before = [*range(1, size + 1), size], [*range(-1, size)]
+        pair = [rank_of(piece[i:i + 2]) for i in range(size - 1)] + [None]
+        buckets, used, entries = self.buckets, self.used, 0  # entries: a bit per entry of used
+        changed = enumerate(pair)
+        while True:
+            for at, rank in changed:
+                if rank is None:
+                    continue
+                bucket = buckets.get(rank)
+                if bucket is None:
+                    buckets[rank] = at
+                    used[rank >> 8] |= _BIT[rank & 255]
+                    entries |= 1 << (rank >> 8)
+                elif type(bucket) is int:
+                    buckets[rank] = [min(bucket, at), max(bucket, at)]
+                else:
+                    heappush(bucket, at)
+            while entries:
+                entry = (entries & -entries).bit_length() - 1
+                bits = used[entry]
+                rank = (entry << 8) + (bits & -bits).bit_length() - 1
+                at = buckets[rank]
+                if type(at) is int or len(at) == 1:
+                    at = at if type(at) is int else at[0]
+                    del buckets[rank]
+                    used[entry] = bits = bits & (bits - 1)
+                    if not bits:
+                        entries &= entries - 1
+                else:
+                    at = heappop(at)
+                if pair[at] == rank:
+                    break
+            else:
+                break
             taken = after[at]
             after[at] = end = after[taken]
-            pair[taken] = pair[at] = None
+            pair[taken] = right = None
             if end < size:
                 before[end] = at
-                pair[at] = rank = rank_of(piece[at:after[end]])
-                if rank is not None:
-                    push(rank, at)
+                right = rank_of(piece[at:after[end]])
+            pair[at] = right
+            changed = [(at, right)]
             if at:
                 left = before[at]
                 pair[left] = rank = rank_of(piece[left:end])
-                if rank is not None:
-                    push(rank, left)
+                changed.append((left, rank))
         out, at = [], 0
         while at < size:
             end = after[at]
