@@ -27,6 +27,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -38,13 +39,15 @@ from sensorkit.llm.tables import stored
 from sensorkit.session import expose_package
 
 #: Pieces a worker remembers, characters of text per step, and pairs sent to tasks at a time.
-REMEMBERED, STEP_CHARS, SLICE = 600_000, 4_000_000, 4_000_000
+REMEMBERED, STEP_CHARS, SLICE = 850_000, 2_000_000, 4_000_000
 #: Linked pairs a task adds up before it passes them on.
 PENDING = 4_000_000
 
 # A piece begins with spaces and ends before the next single space that a word or mark follows.
 _PIECE = re.compile(r" +[^ ]*(?: (?!\S) *[^ ]*)*")
 
+_LATIN = re.compile("[\\x00-\\u024F]*").fullmatch
+
 ALIGNED = ("n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
 
 
@@ -72,7 +75,7 @@ class Aligner:
         vocabulary = model["vocab"]
         self.a_bytes = {i: bytes(byte[c] for c in token) for token, i in vocabulary.items()}
         # If ids follow the order of the merges they are ranks, and a faster library gives the same tokens. It is
-        # used for ASCII, where both agree on what letters are.
+        # used for Latin text, where both agree on what letters are.
         merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
         self.ranked = merged == sorted(merged) and Encoding(
             "pieces", pat_str=SPLIT_PATTERN, special_tokens={},
@@ -101,13 +104,13 @@ class Aligner:
         return np.fromiter(map(self.number.__getitem__, chain.from_iterable(found)), np.int64, begins[-1]), begins
 
     def _align(self, new: list[str]) -> None:
-        ranked = [piece for piece in new if self.ranked and piece.isascii()]
-        others = [piece for piece in new if not (self.ranked and piece.isascii())]
+        ranked = [piece for piece in new if _LATIN(piece)] if self.ranked else []
+        new = ranked + [*set(new).difference(ranked)]
         a = [*map(self.ranked.encode_ordinary, ranked)] if ranked else []
-        a += [x.ids for x in self.a.encode_batch_fast(others, add_special_tokens=False)]
-        new = ranked + others
+        a += [x.ids for x in self.a.encode_batch_fast(new[len(ranked):], add_special_tokens=False)]
         b = self.b.encode([piece[1:] for piece in new], num_threads=1)
-        if not (self._spell(a, self.a_bytes, new) and self._spell(b, self.b_bytes, new)):
+        # The faster library always spells its pieces.
+        if not (self._spell(a[len(ranked):], self.a_bytes, new[len(ranked):]) and self._spell(b, self.b_bytes, new)):
             for i, piece in enumerate(new):
                 if not (self._spell(a[i:i + 1], self.a_bytes, [piece]) and self._spell(b[i:i + 1], self.b_bytes, [piece])):
                     a[i] = b[i] = []
@@ -155,7 +158,7 @@ def _group_texts(tokens: np.ndarray, side: np.ndarray, opens: np.ndarray, piece:
     if not len(tokens):
         return [""] * pieces
     mark = np.where(np.r_[opens[1:], True], ";", np.where(np.r_[side[1:] != side[:-1], True], "|", ","))
-    parts = [f"{token}{m}" for token, m in zip(tokens.tolist(), mark.tolist())]
+    parts = list(map(add, map(str, tokens.tolist()), mark.tolist()))
     ends = np.cumsum(np.bincount(piece, minlength=pieces)).tolist()
     return ["".join(parts[i:j])[:-1] for i, j in zip([0, *ends], ends)]
 
@@ -244,11 +247,12 @@ def align_tokens(docs: DataFrame, a_json: bytes, b_model: bytes, text_col: str =
 
 
 def _aligning(a_json: bytes, b_model: bytes, pair: np.ndarray, docs: np.ndarray, best: np.ndarray):
+    names = [field.split()[0] for field in ALIGNED.split(", ")]
+
     @F.arrow_udf(ALIGNED)
-    def align(texts: pa.Array) -> pa.Array:
-        own, parts = aligner(a_json, b_model), [np.zeros((0, 6), np.int64)]
-        groups: list[str | None] = []
-        for step in _steps(texts):
+    def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = aligner(a_json, b_model)
+        for step in chain.from_iterable(map(_steps, batches)):
             pieces, begins = own.pieces(step)
             held, place = np.unique(pieces, return_inverse=True)
             links, counts = own.links_of(held)
@@ -260,11 +264,9 @@ def _aligning(a_json: bytes, b_model: bytes, pair: np.ndarray, docs: np.ndarray,
                                total(np.where(known, docs[at], 0) if len(pair) else known)], 1)[place]
             sums = np.concatenate([np.zeros((1, 6), np.int64), np.cumsum(values, 0)])
             spelt = _spelt(own, pieces, begins) & (np.diff(begins) > 0)
-            parts.append((sums[begins[1:]] - sums[begins[:-1]]) * spelt[:, None])
+            columns = ((sums[begins[1:]] - sums[begins[:-1]]) * spelt[:, None]).T
             text = list(map(own.groups.__getitem__, pieces.tolist()))
-            groups += [";".join(text[i:j]) if s else None for i, j, s in zip(begins, begins[1:], spelt)]
-        columns = np.concatenate(parts).T
-        names = [field.split()[0] for field in ALIGNED.split(", ")]
-        return pa.StructArray.from_arrays([*map(pa.array, columns), pa.array(groups, pa.string())], names)
+            groups = [";".join(text[i:j]) if s else None for i, j, s in zip(begins, begins[1:], spelt)]
+            yield pa.StructArray.from_arrays([*map(pa.array, columns), pa.array(groups, pa.string())], names)
 
     return align
