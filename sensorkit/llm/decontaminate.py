@@ -5,11 +5,14 @@ typed placeholders, everything else into lower-case words. Documents and items a
 the hashes of template windows. Where windows line up, the values behind the placeholders
 must fit: one value of the item always stands for one value of the document. Where they don't,
 the windows without any changed value still count.
+
+Items without any template window, because they are short or hold little but numbers, names and units (as
+arithmetic does), are matched by literal windows instead, as long as the item if it is short.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -24,6 +27,8 @@ from sensorkit.session import expose_package
 WINDOW = 8
 #: An item is found where this many windows in a row match (13 words), or half of a shorter item's.
 LEAST_WINDOWS = 6
+#: Items of fewer words are not looked for: single words and pairs occur anywhere.
+LEAST_WORDS = 3
 UNITS = ("mm cm m km in ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres "
          "kilometer kilometers mg g kg oz lb lbs gram grams kilogram kilograms ounce ounces pound pounds ton tons "
          "ml cl l liter liters litre litres gallon gallons cup cups s sec second seconds min minute minutes h hr "
@@ -70,37 +75,56 @@ def _unit_hashes() -> np.ndarray:
     return hashed_words(*joined(UNITS)).hashes
 
 
-def _windows(texts, wanted: Callable[[np.ndarray], np.ndarray]) -> pd.DataFrame:
-    """Template windows whose hash is ``wanted``: text number, position, hash and slot values.
+def _rolling(token: np.ndarray, size: int, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each window of ``size`` tokens, and whether it lies within one text."""
+    count = max(0, len(token) - size + 1)
+    value = np.zeros(count, np.uint64)
+    for k in range(size):
+        value = value * _STEP + token[k:k + count]
+    return value, text[:count] == text[len(text) - count:]
+
+
+def _windows(texts, wanted: Callable[[np.ndarray], np.ndarray], literal: Sequence[int] | None) -> pd.DataFrame:
+    """Windows whose hash is ``wanted``: text number, position, hash, slot values, and size if literal (else 0).
 
-    At least half of a window must be words; placeholders alone say nothing.
+    At least half of a template window must be words; placeholders alone say nothing. ``literal`` names
+    the sizes of literal windows; without it, only texts without template windows get them.
     """
     words, token, slot, buffer = _template_tokens(texts)
-    count = max(0, len(token) - WINDOW + 1)
-    value = np.zeros(count, np.uint64)
-    for k in range(WINDOW):
-        value = value * _STEP + token[k:k + count]
-    slots = np.r_[0, np.cumsum(slot)]
     text = np.repeat(np.arange(len(texts)), np.diff(words.first))
-    whole = (text[:count] == text[WINDOW - 1:]) & (slots[WINDOW:] - slots[:-WINDOW] <= WINDOW // 2) if count else []
+    value, whole = _rolling(token, WINDOW, text)
+    slots = np.r_[0, np.cumsum(slot)]
+    if len(value):
+        whole &= slots[WINDOW:] - slots[:-WINDOW] <= WINDOW // 2
     at = np.flatnonzero(whole)
+    own = np.minimum(np.diff(words.first), WINDOW)
+    own[text[at]] = 0
     at = at[wanted(value[at])]
     values = [[buffer[words.starts[j]:words.ends[j]].decode("utf-8", "replace") if slot[j] else None
                for j in range(i, i + WINDOW)] for i in at]
-    return pd.DataFrame({"text": text[at], "position": at - words.first[text[at]],
-                         "window": value[at].view(np.int64), "slots": pd.Series(values, dtype=object)})
-
-
-def _window_rows(df: DataFrame, keys: str, wanted: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    found = [(at, value[at], values, 0)]
+    for size in range(LEAST_WORDS, WINDOW + 1) if literal is None else literal:
+        value, whole = _rolling(words.hashes, size, text)
+        value = value * _STEP + np.uint64(size)
+        at = np.flatnonzero(whole & (own[text[:len(value)]] == size) if literal is None else whole)
+        at = at[wanted(value[at])]
+        found.append((at, value[at], [[]] * len(at), size))
+    return pd.concat([pd.DataFrame({
+        "text": text[at], "position": at - words.first[text[at]], "window": value.view(np.int64),
+        "slots": pd.Series(values, dtype=object), "size": size}) for at, value, values, size in found], ignore_index=True)
+
+
+def _window_rows(df: DataFrame, keys: str, wanted: Callable[[np.ndarray], np.ndarray],
+                 literal: Sequence[int] | None = None) -> DataFrame:
     names = [k.split()[0] for k in keys.split(", ")]
 
     def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for step in steps(frames, "text"):
-            found = _windows(step["text"].tolist(), wanted)
+            found = _windows(step["text"].tolist(), wanted, literal)
             own = step[names].iloc[found["text"]].reset_index(drop=True)
-            yield pd.concat([own, found[["position", "window", "slots"]]], axis=1)
+            yield pd.concat([own, found[["position", "window", "slots", "size"]]], axis=1)
 
-    return df.mapInPandas(rows, f"{keys}, position long, window long, slots array<string>")
+    return df.mapInPandas(rows, f"{keys}, position long, window long, slots array<string>, size int")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -109,15 +133,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     Returns ``doc_id``, ``text_key``, ``item_id``, ``windows``
     (matching ones), ``item_windows`` and ``changed`` (distinct values that differ in them: 0 for
-    a literal copy). Null and empty texts, and items of fewer than eight words, match nothing.
+    a literal copy). Null and empty texts, and items of fewer than three words, match nothing.
     Rows that repeat an id and text count as one document.
     """
     expose_package(docs.sparkSession)
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text"))
     items = stored(_window_rows(items, "item string", lambda values: np.ones(len(values), bool)), "item-windows")
+    literal = [r["size"] for r in items.where("size > 0").select("size").distinct().collect()]  # at most six sizes
     texts = docs.select(F.col(id_col).cast("string").alias("doc"), text_key(text_col).alias("text_key"),
                         F.col(text_col).alias("text"))
-    found = _window_rows(texts, "doc string, text_key long", hash_filter(items.select("window")))
+    found = _window_rows(texts, "doc string, text_key long", hash_filter(items.select("window")), literal)
 
     lengths = items.groupBy("item").agg(F.countDistinct("position").alias("item_windows"))
     pairs = F.filter(F.arrays_zip(F.col("i.slots").alias("was"), F.col("d.slots").alias("now")), lambda p: p["was"].isNotNull())
