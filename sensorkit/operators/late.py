@@ -25,9 +25,13 @@ KINDS = ("on_time", "late_update", "too_late")
 
 
 def classify_lateness(df: DataFrame, size: int = 15, delay: int = 3, lateness: int = 60,
-                      order: str = "seq", time: str = "timestamp", rows: int | None = None) -> DataFrame:
-    """Add window_start, window_end, watermark and kind to every row."""
+                      order: str = "seq", time: str = "timestamp", rows: int | None = None,
+                      latest: int | None = None) -> DataFrame:
+    """Add window_start, window_end, watermark and kind to every row. ``latest`` is the largest event
+    time that arrived before these rows, if any did."""
     seen = keyed_scan(df, [], [order], [Running("_seen", "max", F.col(time), inclusive=False)], rows=rows)
+    if latest is not None:
+        seen = seen.withColumn("_seen", F.greatest("_seen", F.lit(latest)))
     start = epoch_window_start(F.col(time), size)
     wm = F.col("_seen") - F.lit(delay)
     end = F.col("window_start") + F.lit(size)
@@ -46,29 +50,36 @@ def event_window_min_late(df: DataFrame, size: int = 15, delay: int = 3, latenes
     Output: kind, key, window_start, window_end, at_seq (causing row), and the emitted row's
     order, time and value. Coldest ties go to the earliest row.
 
+    The watermark never falls, so a window's on-time rows all arrive before its first late update.
+    """
+    return window_results(classify_lateness(df, size, delay, lateness, order, time, rows), key, order, time, value)
+
+
+def window_results(tagged: DataFrame, key: str = "id", order: str = "seq", time: str = "timestamp",
+                   value: str = "temperature", keep: tuple[str, ...] = ()) -> DataFrame:
+    """What the rows of ``classify_lateness`` emit, with the causing row's ``keep`` columns.
+
     A window over (key, event-time window) in arrival order gives every row the running
-    minimum of the accepted rows (on-time rows all arrive before the first late update, since
-    the watermark never falls) and the whole on-time result. Such a group holds one key's rows
-    of ``size`` seconds, so it stays small. Each row then emits at most one output row, so the
+    minimum of the accepted rows and the whole on-time result. Such a group holds one key's rows
+    of one event-time window, so it stays small. Each row then emits at most one output row, so the
     plan is one chain with no branch computed twice.
     """
-    tagged = classify_lateness(df, size, delay, lateness, order, time, rows).select(
-        key, order, time, value, "window_start", "window_end", "kind")
     cold = F.struct(F.col(value).alias("v"), F.col(order).alias("o"), F.col(time).alias("t"))
     on_time = F.col("kind") == "on_time"
     group = Window.partitionBy(key, "window_start")
     so_far = group.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     scanned = tagged.select(
-        "*", F.min(F.when(F.col("kind") != "too_late", cold)).over(so_far).alias("_so_far"),
+        key, order, time, value, "window_start", "window_end", "kind", *keep,
+        F.min(F.when(F.col("kind") != "too_late", cold)).over(so_far).alias("_so_far"),
         F.min(F.when(on_time, cold)).over(group).alias("_on_best"),
         F.max(F.when(on_time, F.col(order))).over(group).alias("_on_last"))
     best = (F.when(on_time & (F.col(order) == F.col("_on_last")), F.col("_on_best"))
             .when(F.col("kind") == "late_update", F.col("_so_far"))
             .when(F.col("kind") == "too_late", cold))
     return (scanned.where(~on_time | (F.col(order) == F.col("_on_last")))
-            .select("kind", key, "window_start", "window_end", F.col(order).alias("at_seq"), best.alias("_b"))
+            .select("kind", key, "window_start", "window_end", F.col(order).alias("at_seq"), best.alias("_b"), *keep)
             .select("kind", key, "window_start", "window_end", "at_seq", F.col("_b.o").alias(order),
-                    F.col("_b.t").alias(time), F.col("_b.v").alias(value)))
+                    F.col("_b.t").alias(time), F.col("_b.v").alias(value), *keep))
 
 
 def late_side_output(df: DataFrame, size: int = 15, delay: int = 3, lateness: int = 60, order: str = "seq",

@@ -9,11 +9,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from sensorkit.functions.numbers import is_usable
 from sensorkit.functions.parse import parse_readings
 from sensorkit.session import expose_package
+from sensorkit.operators.late import classify_lateness, window_results
 from sensorkit.operators.leaders import highest_over_time
 from sensorkit.operators.routing import connect, side_output_streams
 from sensorkit.operators.windows import proc_time_windows
@@ -152,17 +154,53 @@ def replayed_rising_alerts(readings: DataFrame, output: str, checkpoint: str,
     return to_epochs(alerts, output, checkpoint)
 
 
+LATE_WINDOW_OUTPUT = T.StructType([
+    T.StructField("kind", T.StringType()), T.StructField("id", T.StringType()),
+    T.StructField("window_start", T.LongType()), T.StructField("window_end", T.LongType()),
+    T.StructField("at_seq", T.LongType()), T.StructField("seq", T.LongType()),
+    T.StructField("timestamp", T.LongType()), T.StructField("temperature", T.DoubleType()),
+])
+
+
 def late_window_minimums(readings: DataFrame, output: str, checkpoint: str, size_s: int = 15, delay_s: int = 3,
                          lateness_s: int = 60) -> DataStreamWriter:
-    """Three-tier late-data window job (on time, late update, too late) on a live stream."""
-    use_rocksdb_state(readings.sparkSession)
-    held = f"{P.HOLD_BACK_MS // 1000} seconds"
-    timed = (_usable(readings).select("seq", "id", "timestamp", "temperature")
-             .withColumn("event_time", F.timestamp_seconds("timestamp")).withWatermark("event_time", held))
-    out = timed.groupBy("id").transformWithStateInPandas(
-        statefulProcessor=P.LateWindowMin(size_s, delay_s, lateness_s), outputStructType=P.LATE_WINDOW_OUTPUT,
-        outputMode="Append", timeMode="EventTime")
-    return to_epochs(out, output, checkpoint)
+    """Three-tier late-data window job (on time, late update, too late) on a live stream.
+
+    Every reading meets the watermark that the readings before it have set, also within a micro-batch, so
+    the rows do not depend on how the stream is cut. A window's on-time row comes with the micro-batch that
+    moves the watermark past its end. Rows go to ``output/data``, the accepted readings of windows that can
+    still change to ``output/open``, and the latest event time to ``output/clock``. A replayed batch
+    rewrites its own folders.
+    """
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        spark, latest = batch.sparkSession, None
+        if epoch_id > 0:
+            latest = spark.read.schema("latest long").parquet(f"{output}/clock/{epoch_id - 1}").first()[0]
+        rows = _usable(batch).select("seq", "id", "timestamp", "temperature")
+        tagged = classify_lateness(rows, size_s, delay_s, lateness_s, latest=latest).withColumn("fresh", F.lit(True))
+        if epoch_id > 0:
+            held = spark.read.schema(tagged.schema).parquet(f"{output}/open/{epoch_id - 1}")
+            tagged = tagged.unionByName(held.withColumn("fresh", F.lit(False)))
+        tagged.persist()
+        try:
+            newest = tagged.agg(F.max("timestamp")).first()[0]
+            now = max((t for t in (latest, newest) if t is not None), default=None)
+            watermark = F.lit(None if now is None else now - delay_s).cast("long")
+            before = F.lit(None if latest is None else latest - delay_s).cast("long")
+            end = F.col("window_end")
+            closes = (end <= watermark) & (before.isNull() | (end > before))
+            due = F.when(F.col("kind") == "on_time", closes).otherwise(F.col("fresh"))
+            (window_results(tagged, keep=("fresh",)).where(due).drop("fresh")
+             .write.mode("overwrite").parquet(f"{output}/data/_epoch={epoch_id}"))
+            (tagged.where((F.col("kind") != "too_late") & (end + lateness_s > watermark))
+             .write.mode("overwrite").parquet(f"{output}/open/{epoch_id}"))
+            spark.createDataFrame([(now,)], "latest long").write.mode("overwrite").parquet(f"{output}/clock/{epoch_id}")
+        finally:
+            tagged.unpersist()
+
+    expose_package(readings.sparkSession)
+    return readings.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
 
 
 def group_count_avg_updates(readings: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:

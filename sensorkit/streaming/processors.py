@@ -447,121 +447,6 @@ class RisingReplay(StatefulProcessor):
         pass
 
 
-LATE_WINDOW_OUTPUT = T.StructType([
-    T.StructField("kind", T.StringType()), T.StructField("id", T.StringType()),
-    T.StructField("window_start", T.LongType()), T.StructField("window_end", T.LongType()),
-    T.StructField("at_seq", T.LongType()), T.StructField("seq", T.LongType()),
-    T.StructField("timestamp", T.LongType()), T.StructField("temperature", T.DoubleType()),
-])
-
-# Spark's own watermark runs this far behind the data so it drops nothing; the processor
-# applies the job's real delay and lateness itself.
-HOLD_BACK_MS = 3650 * 24 * 3600 * 1000
-
-
-class LateWindowMin(StatefulProcessor):
-    """Coldest reading per key and event-time window with a bounded-delay watermark, allowed
-    lateness and a too-late side output (``kind`` column), on a live stream.
-
-    The job watermark is Spark's watermark (declared ``HOLD_BACK_MS`` behind the data) moved
-    forward by ``HOLD_BACK_MS - delay``. A key's live windows (those within their lateness)
-    are kept together in one value state, read and written once per micro-batch, and one
-    timer per key stands at the earliest window end still to be emitted.
-    """
-
-    STATE = ("starts array<long>, vs array<double>, os array<long>, ts array<long>, "
-             "ats array<long>, fired array<boolean>, timer long")
-
-    def __init__(self, size_s: int = 15, delay_s: int = 3, lateness_s: int = 60):
-        self.size, self.delay, self.lateness = size_s, delay_s, lateness_s
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState("windows", self.STATE)
-
-    def _load(self) -> tuple[dict, int | None]:
-        if not self.state.exists():
-            return {}, None
-        starts, vs, os_, ts, ats, fired, timer = self.state.get()
-        windows = {int(s): [v, o, t, a, bool(f)] for s, v, o, t, a, f in zip(starts, vs, os_, ts, ats, fired)}
-        return windows, (None if timer is None or pd.isna(timer) else int(timer))
-
-    def _store(self, windows: dict, timer: int | None) -> None:
-        if not windows:
-            self.state.clear()
-            if timer is not None:
-                self.handle.deleteTimer(timer)
-            return
-        pending = [start + self.size for start, w in windows.items() if not w[4]]
-        wanted = None if not pending else (min(pending) + self.delay) * 1000 - HOLD_BACK_MS
-        if wanted != timer:
-            if timer is not None:
-                self.handle.deleteTimer(timer)
-            if wanted is not None:
-                self.handle.registerTimer(wanted)
-        keys = sorted(windows)
-        cols = list(zip(*[windows[k] for k in keys]))
-        self.state.update((keys, list(cols[0]), list(cols[1]), list(cols[2]), list(cols[3]),
-                           [bool(x) for x in cols[4]], wanted))
-
-    def _job_watermark(self, timerValues):
-        spark_wm = timerValues.getCurrentWatermarkInMs()
-        if spark_wm is None or spark_wm <= 0:
-            return None
-        return (spark_wm + HOLD_BACK_MS) // 1000 - self.delay
-
-    def _emit_due(self, key, windows: dict, wm, out) -> None:
-        if wm is None:
-            return
-        for start in sorted(windows):
-            v, o, t, at_seq, fired = windows[start]
-            end = start + self.size
-            if not fired and at_seq is not None and end <= wm:
-                out.append(("on_time", key[0], start, end, at_seq, o, t, v))
-                windows[start][4] = True
-            if end + self.lateness <= wm:
-                del windows[start]
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        frame = _rows(rows, "seq")
-        wm = self._job_watermark(timerValues)
-        windows, timer = self._load()
-        out: list[tuple] = []
-        self._emit_due(key, windows, wm, out)
-        for seq, ts, temp in zip(frame["seq"].tolist(), frame["timestamp"].tolist(), frame["temperature"].tolist()):
-            start = ts - ts % self.size
-            end = start + self.size
-            if wm is not None and wm >= end + self.lateness:
-                out.append(("too_late", key[0], start, end, seq, seq, ts, temp))
-                continue
-            w = windows.get(start)
-            if w is None or (temp, seq) < (w[0], w[1]):
-                best = [temp, seq, ts]
-            else:
-                best = w[:3]
-            if wm is None or wm < end:
-                at_seq = seq if w is None or w[3] is None else max(seq, w[3])
-                windows[start] = [*best, at_seq, False]
-            else:
-                windows[start] = [*best, None if w is None else w[3], True if w is None else w[4]]
-                out.append(("late_update", key[0], start, end, seq, best[1], best[2], best[0]))
-        self._store(windows, timer)
-        yield pd.DataFrame(out, columns=[f.name for f in LATE_WINDOW_OUTPUT.fields])
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        wm = self._job_watermark(timerValues)
-        if wm is None:
-            wm = (expiredTimerInfo.getExpiryTimeInMs() + HOLD_BACK_MS) // 1000 - self.delay
-        windows, _ = self._load()
-        out: list[tuple] = []
-        self._emit_due(key, windows, wm, out)
-        self._store(windows, None)
-        yield pd.DataFrame(out, columns=[f.name for f in LATE_WINDOW_OUTPUT.fields])
-
-    def close(self) -> None:
-        pass
-
-
 TIMER_LOG_OUTPUT = T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("id", T.StringType()),
     T.StructField("seq", T.LongType()), T.StructField("id_length", T.IntegerType()),

@@ -4,12 +4,16 @@ twenty-reading late-data trace and a rising-temperature trace."""
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from sensorkit.operators import alerts, changelog, late, rolling, routing, transforms, windows, words
 from sensorkit.sources.collection import from_lines, readings_frame
+from sensorkit.streaming import jobs
+from sensorkit.streaming.runner import appended, run_available
+from sensorkit.streaming.sources import landed_table_stream
 
 SENSOR_LINES = [
     "sensor_1,1547718199,35.8",
@@ -98,20 +102,37 @@ def trace(spark):
     return readings_frame(spark, [(i, BASE + t, v) for i, t, v in LATE_TRACE])
 
 
+LATE_RESULTS = {
+    ("on_time", "sensor_6", 195, 201, 15.4), ("on_time", "sensor_7", 195, 202, 6.7),
+    ("on_time", "sensor_10", 195, 205, 38.1), ("on_time", "sensor_1", 195, 206, 11.8),
+    ("late_update", "sensor_1", 195, 205, 10.5), ("on_time", "sensor_1", 210, 224, 8.23),
+    ("on_time", "sensor_1", 225, 228, 2.23), ("on_time", "sensor_1", 315, 328, 2.23),
+    ("too_late", "sensor_1", 195, 204, 1.8),
+}
+
+
+def _late_rows(out):
+    return {(r.kind, r.id, r.window_start - BASE, r.timestamp - BASE, r.temperature) for r in out.collect()}
+
+
 def test_late_data_trace(trace):
     out = late.event_window_min_late(trace, 15, 3, 60)
-    rows = {(r.kind, r.id, r.window_start - BASE, r.timestamp - BASE, r.temperature) for r in out.collect()}
-    assert rows == {
-        ("on_time", "sensor_6", 195, 201, 15.4), ("on_time", "sensor_7", 195, 202, 6.7),
-        ("on_time", "sensor_10", 195, 205, 38.1), ("on_time", "sensor_1", 195, 206, 11.8),
-        ("late_update", "sensor_1", 195, 205, 10.5), ("on_time", "sensor_1", 210, 224, 8.23),
-        ("on_time", "sensor_1", 225, 228, 2.23), ("on_time", "sensor_1", 315, 328, 2.23),
-        ("too_late", "sensor_1", 195, 204, 1.8),
-    }
+    assert _late_rows(out) == LATE_RESULTS
     at = {(r.kind, r.window_start - BASE): r.at_seq for r in out.where(F.col("id") == "sensor_1").collect()}
     assert at[("late_update", 195)] == 12 and at[("too_late", 195)] == 20
 
 
+def test_late_data_trace_as_stream(spark, trace):
+    """Also with cuts inside windows. One more reading, far in the future, closes the open windows."""
+    work = tempfile.mkdtemp(prefix="sensorkit-late-test-")
+    end = readings_frame(spark, [("sensor_9", BASE + 100_000, 0.0)], first_seq=21)
+    for first, last in ((1, 1), (2, 11), (12, 19), (20, 21)):
+        part = trace.unionByName(end).where(F.col("seq").between(first, last))
+        part.coalesce(1).write.mode("append").parquet(f"{work}/landing")
+    run_available(jobs.late_window_minimums(landed_table_stream(spark, f"{work}/landing"), f"{work}/out", f"{work}/ckpt"))
+    assert _late_rows(appended(spark, f"{work}/out/data", jobs.LATE_WINDOW_OUTPUT)) == LATE_RESULTS
+
+
 def test_count_window_and_jumps_on_trace(trace):
     one = F.col("id") == "sensor_1"
     avgs = [round(r.avg_temp, 6) for r in windows.count_window_avg(trace, 10, 2).where(one).orderBy("seq").collect()]

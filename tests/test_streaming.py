@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from conftest import same_rows
-from sensorkit.operators import alerts, changelog, rolling, windows, words
+from sensorkit.operators import alerts, changelog, late, rolling, windows, words
 from sensorkit.sources.collection import from_lines
 from sensorkit.sources.tables import read_readings, usable_readings
 from sensorkit.streaming import jobs, processors
@@ -128,36 +128,15 @@ def test_text_folder_and_word_count_across_restart(spark):
     assert from_lines(spark, ["a"]).count() == 1
 
 
-BASE = 1547718000
-# (id, t, temperature) in arrival order; event time is BASE + t. The last reading is far in
-# the future and only closes the earlier windows.
-LATE_TRACE = [
-    ("sensor_6", 201, 15.4), ("sensor_7", 202, 6.7), ("sensor_10", 205, 38.1), ("sensor_1", 199, 39.8),
-    ("sensor_1", 207, 36.3), ("sensor_1", 210, 21.1), ("sensor_1", 209, 32.8), ("sensor_1", 211, 20.11),
-    ("sensor_1", 212, 30.23), ("sensor_1", 206, 11.8), ("sensor_1", 213, 11.23), ("sensor_1", 205, 10.5),
-    ("sensor_1", 214, 19.23), ("sensor_1", 215, 32.23), ("sensor_1", 224, 8.23), ("sensor_1", 225, 7.23),
-    ("sensor_1", 227, 7.23), ("sensor_1", 228, 2.23), ("sensor_1", 328, 2.23), ("sensor_1", 204, 1.8),
-    ("sensor_9", 100_000, 0.0),
-]
-
-
-def test_late_window_stream_one_reading_per_batch(spark):
-    from sensorkit.sources.collection import readings_frame
-
-    work = tempfile.mkdtemp(prefix="sensorkit-late-test-")
-    landing, out, ckpt = f"{work}/landing", f"{work}/out", f"{work}/ckpt"
-    for seq, (k, t, v) in enumerate(LATE_TRACE, start=1):
-        readings_frame(spark, [(k, BASE + t, v)], first_seq=seq).coalesce(1).write.mode("append").parquet(landing)
-    run_available(jobs.late_window_minimums(landed_table_stream(spark, landing, files_per_batch=1), out, ckpt))
-    rows = {(r.kind, r.id, r.window_start - BASE, r.timestamp - BASE, r.temperature)
-            for r in appended(spark, out, processors.LATE_WINDOW_OUTPUT).collect() if r.id != "sensor_9"}
-    assert rows == {
-        ("on_time", "sensor_6", 195, 201, 15.4), ("on_time", "sensor_7", 195, 202, 6.7),
-        ("on_time", "sensor_10", 195, 205, 38.1), ("on_time", "sensor_1", 195, 206, 11.8),
-        ("late_update", "sensor_1", 195, 205, 10.5), ("on_time", "sensor_1", 210, 224, 8.23),
-        ("on_time", "sensor_1", 225, 228, 2.23), ("on_time", "sensor_1", 315, 328, 2.23),
-        ("too_late", "sensor_1", 195, 204, 1.8),
-    }
+def test_late_windows_across_restart(spark, small_dir):
+    """The stream ends with its last windows open; the batch job emits these too."""
+    out = _two_runs(spark, small_dir, jobs.late_window_minimums)
+    usable = usable_readings(read_readings(spark, small_dir))
+    passed = usable.agg(F.max("timestamp")).first()[0] - 3
+    expected = late.event_window_min_late(usable).where((F.col("kind") != "on_time") | (F.col("window_end") <= passed))
+    got = appended(spark, f"{out}/data", jobs.LATE_WINDOW_OUTPUT)
+    same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
+    assert {r.kind for r in got.select("kind").distinct().collect()} == {"on_time", "late_update", "too_late"}
 
 
 def test_timer_log_stream_fires_every_key(spark, small_dir):
