@@ -14,6 +14,8 @@ from sensorkit.functions.numbers import java_text
 from sensorkit.plans import line_jobs, sensor_jobs
 from sensorkit.sinks.topics import message_sender
 from sensorkit.sources.files import read_landed_lines
+from sensorkit.streaming import jobs
+from sensorkit.streaming.sources import landed_lines_stream
 from sensorkit.streaming.totals import RunningTotals
 
 
@@ -44,6 +46,23 @@ def test_lines_keep_their_numbers_when_files_are_split(spark, small_splits):
               [(name, i, text) for name, lines in files.items() for i, text in enumerate(lines, 1)])
 
 
+@pytest.mark.parametrize("job", [jobs.lines_copy])
+def test_many_small_files_are_listed_in_few_tasks(spark, job):
+    folder = tempfile.mkdtemp(prefix="sensorkit-lines-test-")
+    files = 4 * spark.sparkContext.defaultParallelism + 40
+    os.mkdir(f"{folder}/landing")
+    for i in range(files):
+        with open(f"{folder}/landing/{i}.txt", "w") as file:
+            file.write(f"a b\nsensor_{i},1,2.5\n")
+    stream = job(landed_lines_stream(spark, f"{folder}/landing"), f"{folder}/out", f"{folder}/state")
+    query = stream.trigger(availableNow=True).start()
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for run in tracker.getJobIdsForGroup(str(query.runId)) for stage in tracker.getJobInfo(run).stageIds]
+    tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    assert tasks and max(tasks) < files // 2
+
+
 def test_totals_add_up_over_bases_and_replays(spark):
     folder = tempfile.mkdtemp(prefix="sensorkit-totals-test-")
     expected = {}
