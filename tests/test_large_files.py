@@ -46,7 +46,11 @@ def test_lines_keep_their_numbers_when_files_are_split(spark, small_splits):
               [(name, i, text) for name, lines in files.items() for i, text in enumerate(lines, 1)])
 
 
-@pytest.mark.parametrize("job", [jobs.lines_copy])
+def parse_files(lines, output, checkpoint):
+    return jobs.parse_landed_files(lines, f"{output}/valid", f"{output}/quarantine", checkpoint)
+
+
+@pytest.mark.parametrize("job", [jobs.lines_copy, parse_files])
 def test_many_small_files_are_listed_in_few_tasks(spark, job):
     folder = tempfile.mkdtemp(prefix="sensorkit-lines-test-")
     files = 4 * spark.sparkContext.defaultParallelism + 40
