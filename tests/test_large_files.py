@@ -50,7 +50,7 @@ def parse_files(lines, output, checkpoint):
     return jobs.parse_landed_files(lines, f"{output}/valid", f"{output}/quarantine", checkpoint)
 
 
-@pytest.mark.parametrize("job", [jobs.lines_copy, parse_files])
+@pytest.mark.parametrize("job", [jobs.lines_copy, parse_files, jobs.word_count_running_updates])
 def test_many_small_files_are_listed_in_few_tasks(spark, job):
     folder = tempfile.mkdtemp(prefix="sensorkit-lines-test-")
     files = 4 * spark.sparkContext.defaultParallelism + 40
