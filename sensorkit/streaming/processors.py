@@ -274,6 +274,7 @@ class SessionChangelog(StatefulProcessor):
     """
 
     STRETCH = 86_400
+    SLICE = 10_000
 
     def __init__(self, gap: int = 60):
         self.gap = gap
@@ -286,7 +287,8 @@ class SessionChangelog(StatefulProcessor):
     def _load(self, times: np.ndarray, reach: int) -> tuple[list[list[int]], dict[int, int]]:
         known = {}
         first, last = (times - reach) // self.STRETCH, (times + self.gap) // self.STRETCH
-        wanted = np.unique(np.concatenate([np.arange(a, b + 1) for a, b in set(zip(first.tolist(), last.tolist()))]))
+        spans = np.unique(np.stack([first, last], 1), axis=0).tolist()
+        wanted = np.unique(np.concatenate([np.arange(a, b + 1) for a, b in spans]))
         held = []
         for stretch in wanted.tolist():
             if self.sessions.containsKey((stretch,)):
@@ -296,26 +298,30 @@ class SessionChangelog(StatefulProcessor):
         return sorted(held), known
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        frame = _rows(rows, "seq")
-        times = frame["timestamp"].to_numpy()
+        # A busy key can have millions of rows in a batch: only two numbers of each are held, and the
+        # changes leave in slices.
+        seqs, times = np.concatenate([chunk[["seq", "timestamp"]].to_numpy(np.int64) for chunk in rows]).T
+        order = np.argsort(seqs, kind="stable")
+        seqs, times = seqs[order], times[order]
         longest = self.longest.get()[0] if self.longest.exists() else 0
         held, known = self._load(times, longest + self.gap)
-        out = []
-        for seq, time in zip(frame["seq"].tolist(), times.tolist()):
-            # Sessions don't touch, so those within the gap are the last to begin before and the first after.
-            at = bisect_right(held, [time, math.inf])
-            low = at - 1 if at and held[at - 1][1] >= time - self.gap else at
-            high = at + 1 if at < len(held) and held[at][0] <= time + self.gap else at
-            merged = [time, time, 1]
-            for begin, last, n in held[low:high]:
-                out.append((seq, False, key[0], begin, last + self.gap, n))
-                merged = [min(begin, merged[0]), max(last, merged[1]), n + merged[2]]
-            held[low:high] = [merged]
-            longest = max(longest, merged[1] - merged[0])
-            out.append((seq, True, key[0], merged[0], merged[1] + self.gap, merged[2]))
+        for i in range(0, len(seqs), self.SLICE):
+            out = []
+            for seq, time in zip(seqs[i:i + self.SLICE].tolist(), times[i:i + self.SLICE].tolist()):
+                # Sessions don't touch, so those within the gap are the last to begin before and the first after.
+                at = bisect_right(held, [time, math.inf])
+                low = at - 1 if at and held[at - 1][1] >= time - self.gap else at
+                high = at + 1 if at < len(held) and held[at][0] <= time + self.gap else at
+                merged = [time, time, 1]
+                for begin, last, n in held[low:high]:
+                    out.append((seq, False, key[0], begin, last + self.gap, n))
+                    merged = [min(begin, merged[0]), max(last, merged[1]), n + merged[2]]
+                held[low:high] = [merged]
+                longest = max(longest, merged[1] - merged[0])
+                out.append((seq, True, key[0], merged[0], merged[1] + self.gap, merged[2]))
+            yield pd.DataFrame(out, columns=[f.name for f in SESSION_OUTPUT.fields])
         self._store(held, known)
         self.longest.update((longest,))
-        yield pd.DataFrame(out, columns=[f.name for f in SESSION_OUTPUT.fields])
 
     def _store(self, held: list[list[int]], known: dict[int, int]) -> None:
         stretches: dict[int, list[list[int]]] = {stretch: [] for stretch in known}

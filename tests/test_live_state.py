@@ -8,6 +8,7 @@ import tempfile
 from collections import defaultdict
 from datetime import datetime, timedelta
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,6 +114,34 @@ def test_sessions_are_taken_back_and_joined(spark):
     same_rows([tuple(r) for r in appended(spark, f"{work}/out", processors.SESSION_OUTPUT).collect()], expected)
 
 
+class HeldState(dict):
+    """A state store in memory, for one key: a value under None, or a map."""
+
+    def exists(self):
+        return None in self
+
+    def get(self):
+        return self[None]
+
+    def update(self, value):
+        self[None] = value
+
+    containsKey, getValue, updateValue, removeKey = dict.__contains__, dict.__getitem__, dict.__setitem__, dict.pop
+
+
+def test_changes_of_a_busy_key_leave_in_slices():
+    sessions = processors.SessionChangelog()
+    sessions.sessions, sessions.longest = HeldState(), HeldState()
+    count = 3 * sessions.SLICE + 5
+    rows = pd.DataFrame({"seq": range(count), "id": "a", "timestamp": range(count), "temperature": 1.0})
+    halves = iter([rows[count // 2:], rows[:count // 2]])
+    frames = list(sessions.handleInputRows(("a",), halves, None))
+    assert len(frames) == 4 and max(map(len, frames)) <= 3 * sessions.SLICE
+    added = pd.concat(frames).query("is_add")
+    assert added["seq"].tolist() == list(range(count)) and added["count"].tolist() == list(range(1, count + 1))
+    assert sessions.longest.get() == (count - 1,)
+
+
 @pytest.mark.parametrize("chunk", ["4000000", "11"])
 def test_highest_mean_rises_and_falls(spark, chunk):
     rows = made_up_readings(spark)
