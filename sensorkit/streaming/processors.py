@@ -196,68 +196,6 @@ DIVERGENCE_OUTPUT = T.StructType([
 ])
 
 
-class FeedDivergence(StatefulProcessor):
-    """Readings at least ``threshold`` away from what their key last sent to the topic.
-
-    The input holds both streams: readings have a ``seq``, topic records a ``partition`` and ``offset``. A
-    reading waits until the watermark of both streams has passed it, so the topic record it is
-    compared with doesn't depend on which stream is ahead. State: the waiting readings, and the topic
-    records from the newest that a waiting or later reading can need.
-    """
-
-    def __init__(self, threshold: float = 10.0):
-        self.threshold = threshold
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.readings = handle.getValueState("readings", "at array<long>, seq array<long>, temp array<double>")
-        self.records = handle.getValueState(
-            "records", "at array<long>, partition array<long>, offset array<long>, temp array<double>")
-
-    @staticmethod
-    def _held(state) -> list[np.ndarray] | None:
-        return [np.array(column) for column in state.get()] if state.exists() else None
-
-    @staticmethod
-    def _keep(state, columns: list[np.ndarray]) -> None:
-        if len(columns[0]):
-            state.update(tuple(column.tolist() for column in columns))
-        else:
-            state.clear()
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        frame = pd.concat(list(rows), ignore_index=True)
-        reading = frame["seq"].notna()
-        for state, part, names in ((self.readings, frame[reading], ["seq"]),
-                                   (self.records, frame[~reading], ["partition", "offset"])):
-            if len(part):
-                columns = [part[name].to_numpy(np.int64) for name in ["clock", *names]] + [part["temperature"].to_numpy()]
-                held = self._held(state)
-                self._keep(state, columns if held is None else [np.append(a, b) for a, b in zip(held, columns)])
-        if reading.any():
-            self.handle.registerTimer(int(frame["clock"][reading].max()) // 1000 + 1)
-        yield pd.DataFrame(columns=[f.name for f in DIVERGENCE_OUTPUT.fields])
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        passed = expiredTimerInfo.getExpiryTimeInMs() * 1000
-        readings, records = self._held(self.readings), self._held(self.records)
-        if readings is None or records is None:
-            return
-        records = [column[np.lexsort(records[2::-1])] for column in records]
-        at, seq, temp = readings
-        due = at < passed
-        last = np.searchsorted(records[0], at, side="right") - 1
-        topic = records[3][np.maximum(last, 0)]
-        found = due & (last >= 0) & (np.abs(temp - topic) >= self.threshold)
-        yield pd.DataFrame({"seq": seq[found], "id": key[0], "topic_temp": topic[found], "temperature": temp[found]})
-        self._keep(self.readings, [column[~due] for column in readings])
-        first = max(np.searchsorted(records[0], passed) - 1, 0)
-        self._keep(self.records, [column[first:] for column in records])
-
-    def close(self) -> None:
-        pass
-
-
 SESSION_OUTPUT = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("is_add", T.BooleanType()), T.StructField("id", T.StringType()),
     T.StructField("session_start", T.LongType()), T.StructField("session_end", T.LongType()),

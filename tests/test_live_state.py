@@ -3,6 +3,7 @@ history, two connected feeds, sessions that late readings join, the highest mean
 
 from __future__ import annotations
 
+import os
 import random
 import tempfile
 from collections import defaultdict
@@ -90,6 +91,8 @@ def test_readings_meet_the_newest_topic_record(spark, cuts):
                                            stored_topic_stream(spark, f"{work}/topic"), f"{work}/out", f"{work}/state"))
     assert expected
     same_rows([tuple(r) for r in appended(spark, f"{work}/out", processors.DIVERGENCE_OUTPUT).collect()], expected)
+    held = spark.read.parquet(f"{work}/state/held/{max(map(int, os.listdir(f'{work}/state/held')))}")
+    assert sorted((r.id, r.seq) for r in held.collect()) == [(key, None) for key in ("a", "b", "c", "closing")]
 
 
 def test_sessions_are_taken_back_and_joined(spark):
