@@ -3,8 +3,8 @@
 A small network predicts each token from the two tokens before and the two after it. The
 summed log-probabilities of a text's own words are its score. The network's tokens are the most
 frequent words of the corpus and classes of other words by their ending. A word of such a class
-has the class's probability times its own share of the class, from exact counts of all words of
-the corpus, which stay a Spark table.
+has the class's probability times its own share of the class after the word before it. The shares
+come from exact counts of all words of the corpus, by the ending of the word before, which stay a Spark table.
 
 Training uses every document: each task trains a copy of the network on its own texts, and
 the copies are averaged, weighted by the number of tokens they saw.
@@ -21,11 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorkit.llm.tables import stored, text_key
-from sensorkit.llm.words import hashed_words, joined, steps
+from sensorkit.llm.words import hashed_words, joined, mixed, steps
 from sensorkit.session import expose_package
 
 AROUND = (-2, -1, 1, 2)
 ENDINGS = 32
+FIRST = ENDINGS  # stands for the ending of the word before, where a text begins
+PRIOR = 20.0  # occurrences of a word that weigh as much as what its whole class follows
 BATCH = 8192
 
 
@@ -99,7 +101,7 @@ class MaskedModel:
 @dataclass
 class LanguageModel:
     network: MaskedModel
-    counts: DataFrame  # word, ending, times: all words of the corpus
+    counts: DataFrame  # word, ending, times, after: all words of the corpus
 
 
 def _words(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -111,17 +113,29 @@ def _words(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return found.hashes, ending, np.repeat(np.arange(len(texts)), np.diff(found.first))
 
 
+def _before(ending: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """The ending of the word before each word, or ``FIRST``."""
+    return np.where(np.diff(text, prepend=-1) > 0, FIRST, np.roll(ending, 1))
+
+
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """How often each lower-case word occurs in all texts: ``word`` (its hash), ``ending`` and ``times``."""
+    """How often each lower-case word occurs in all texts: ``word`` (its hash), ``ending``, ``times``, and
+    ``after``, which splits the times by the ending of the word before."""
 
     def counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for step in steps(frames, "text"):
-            words, ending, _ = _words(step["text"].tolist())
-            words, at, times = np.unique(words, return_index=True, return_counts=True)
-            yield pd.DataFrame({"word": words.view(np.int64), "ending": ending[at], "times": times})
+            words, ending, text = _words(step["text"].tolist())
+            before = _before(ending, text)
+            _, at, times = np.unique(mixed(words + before.astype(np.uint64)), return_index=True, return_counts=True)
+            yield pd.DataFrame({"word": words[at].view(np.int64), "ending": ending[at], "before": before[at],
+                                "times": times})
 
-    return (docs.select(F.col(text_col).alias("text")).mapInPandas(counts, "word long, ending int, times long")
-            .groupBy("word").agg(F.min("ending").alias("ending"), F.sum("times").alias("times")))
+    # Dealt by word once, which serves both groupings.
+    return (docs.select(F.col(text_col).alias("text"))
+            .mapInPandas(counts, "word long, ending int, before int, times long").repartition("word")
+            .groupBy("word", "before").agg(F.min("ending").alias("ending"), F.sum("times").alias("times"))
+            .groupBy("word").agg(F.min("ending").alias("ending"), F.sum("times").alias("times"),
+                                 F.map_from_entries(F.collect_list(F.struct("before", "times"))).alias("after")))
 
 
 def train_masked_model(docs: DataFrame, text_col: str = "text", words: int = 95, dimensions: int = 16,
@@ -157,29 +171,48 @@ def train_masked_model(docs: DataFrame, text_col: str = "text", words: int = 95,
     return LanguageModel(model, counts)
 
 
+def _classes(rare: DataFrame) -> DataFrame:
+    """For each ending and ending before it: ``odds``, one over the part of the class that stands there (null:
+    none does), and ``total``, the log of what the weights of its words add up to there.
+
+    Each ending keeps one count for words that the corpus does not have.
+    """
+    weight = F.col("times") / (F.col("times") + PRIOR)
+    spark = rare.sparkSession
+    grid = spark.range(ENDINGS).select(F.col("id").cast("int").alias("ending")).crossJoin(
+        spark.range(FIRST + 1).select(F.col("id").cast("int").alias("before")))
+    whole = rare.groupBy("ending").agg(F.sum("times").alias("all"), F.sum(weight * PRIOR).alias("prior"))
+    there = (rare.select("ending", weight.alias("weight"), F.explode("after").alias("before", "here"))
+             .groupBy("ending", "before").agg(F.sum("here").alias("here"), F.sum(F.col("weight") * F.col("here")).alias("own")))
+    odds = F.col("all") / F.col("here")
+    return grid.join(whole, "ending", "left").join(there, ["ending", "before"], "left").select(
+        "ending", "before", odds.alias("odds"),
+        F.log(F.coalesce(F.col("own") * odds + F.col("prior"), "all", F.lit(0)) + 1).alias("total"))
+
+
 def _shares(docs: DataFrame, model: LanguageModel, text_col: str) -> DataFrame:
     """For each ``text_key``, the mean log-share (``share``) that its less frequent words have of their endings.
 
-    Each ending keeps one count for words that the corpus does not have.
+    A word's weight is its count, times how much likelier it follows the ending before it than its class does.
     """
     network = model.network
     rare = model.counts.where(~F.col("word").isin(network.words.view(np.int64).tolist()))
-    totals = (model.counts.sparkSession.range(ENDINGS).select(F.col("id").cast("int").alias("ending"))
-              .join(rare.groupBy("ending").agg(F.sum("times").alias("total")), "ending", "left")
-              .select("ending", F.log(F.coalesce("total", F.lit(0)) + 1).alias("total")))
 
     def own(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for step in steps(frames, "text"):
             words, ending, text = _words(step["text"].tolist())
             less = ~network.frequent(words)[0]
-            yield pd.DataFrame({"text_key": step["text_key"].to_numpy()[text[less]],
-                                "word": words[less].view(np.int64), "ending": ending[less]})
+            yield pd.DataFrame({"text_key": step["text_key"].to_numpy()[text[less]], "word": words[less].view(np.int64),
+                                "ending": ending[less], "before": _before(ending, text)[less]})
 
+    times, here = F.coalesce("times", F.lit(0)), F.coalesce(F.try_element_at("after", "before"), F.lit(0))
+    likelier = F.coalesce((here * F.col("odds") + PRIOR) / (times + PRIOR), F.lit(1.0))
+    share = F.log(F.greatest(times, F.lit(1)) * likelier) - F.col("total")
     return (docs.select(text_key(text_col).alias("text_key"), F.col(text_col).alias("text"))
-            .mapInPandas(own, "text_key long, word long, ending int")
-            .join(rare.select("word", F.log("times").alias("times")), "word", "left")
-            .join(F.broadcast(totals), "ending")
-            .groupBy("text_key").agg(F.avg(F.coalesce("times", F.lit(0.0)) - F.col("total")).alias("share")))
+            .mapInPandas(own, "text_key long, word long, ending byte, before byte")
+            .join(rare.select("word", "times", "after"), "word", "left")
+            .join(F.broadcast(_classes(rare)), ["ending", "before"])
+            .groupBy("text_key").agg(F.avg(share).alias("share")))
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -16,7 +16,7 @@ from sensorkit.llm.language_id import identify_language, train_language_model
 from sensorkit.llm.line_dedup import remove_repeated_lines
 from sensorkit.llm.mixing import mix_sources, mixed_documents
 from sensorkit.llm.near_dedup import REGISTERS, _Bags, _links, near_duplicates, similarities
-from sensorkit.llm.pseudo_likelihood import score_texts, train_masked_model
+from sensorkit.llm.pseudo_likelihood import PRIOR, _classes, score_texts, train_masked_model
 from sensorkit.llm.toxicity import fit, score_toxicity, train_toxicity_model
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -246,6 +246,25 @@ def test_every_word_of_the_corpus_has_its_own_likelihood(spark):
     assert found[1] - found[2] == pytest.approx(np.log(10 / 1), abs=1e-4)
 
 
+def test_less_frequent_words_are_predicted_from_the_word_before(spark):
+    # Made-up texts; "common" and "cannon" share an ending and are equally frequent.
+    docs = [(i, ("old common " if i % 2 else "big cannon ") + "the and") for i in range(200)]
+    model = train_masked_model(documents(spark, docs), words=2)
+    words = ("common", "cannon", "lemon")
+    odd = [(3 * i + k, f"{before} {word} the and") for i, before in enumerate(("old", "big", "the"))
+           for k, word in enumerate(words)]
+    found = {r.doc_id: r.log_likelihood for r in score_texts(documents(spark, odd), model).collect()}
+    assert found[0] - found[1] > 1 and found[4] - found[3] > 1
+    assert found[6] == pytest.approx(found[7], abs=1e-4)
+    # After each word, the shares of a class add up to one; the last is that of all unknown words.
+    classes = {(r.ending, r.before): r for r in _classes(model.counts.where("times = 100")).collect()}
+    counts = {r.word: r for r in model.counts.where("times = 100").collect()}
+    for (ending, before), r in classes.items():
+        weights = [c.times * ((c.after.get(before, 0) * r.odds + PRIOR) / (c.times + PRIOR) if r.odds else 1)
+                   for c in counts.values() if c.ending == ending]
+        assert sum(weights) + 1 == pytest.approx(np.exp(r.total))
+
+
 def test_short_and_arithmetic_items_match_literally(spark):
     items = [(1, "What is two plus two?"), (2, "7 + 15 = 22, 8 + 15 = 23, 9 + 15 = 24"), (3, "the end"), (4, None)]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
