@@ -14,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from sensorkit.llm import lexical_search, token_alignment
+from sensorkit.llm import byte_bpe, lexical_search, token_alignment
 from sensorkit.llm.byte_bpe import SPLIT_PATTERN, byte_pairs, decoder, encoder, read_file
 from sensorkit.llm.lexical_search import search
 from sensorkit.llm.token_alignment import align_tokens, aligner
@@ -46,6 +46,24 @@ def test_tokens_equal_those_of_the_library(spark):
         assert bytes(row.bytes).decode() == (row.text or "")
 
 
+def test_short_pieces_are_merged_together(monkeypatch):
+    ranks = read_file(os.path.join(FOLDER, "byte_bpe_multi_50k.tiktoken"))
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    pairs = byte_bpe.BytePairs(ranks, SPLIT_PATTERN)
+    library = Encoding("test", pat_str=pattern, mergeable_ranks=pairs.ranks, special_tokens={})
+    alone = []
+    monkeypatch.setattr(pairs, "merged", lambda piece: alone.append(piece) or byte_bpe.BytePairs.merged(pairs, piece))
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", 100)  # pieces are forgotten between the calls
+    monkeypatch.setattr(byte_bpe, "CELLS", 256)  # several tables for each width
+    rng = random.Random(3)
+    words = ["".join(rng.choices("aaeeinorstéñ", k=size)) for size in range(1, 130) for _ in range(3)]
+    for texts in ([" ".join(words), "", "it's we'll 'tis I'd've"], [], ["", ""], words, odd_texts()[3:]):
+        ids, counts = pairs.encode(texts)
+        wanted = [library.encode_ordinary(text) for text in texts]
+        assert (ids.tolist(), counts.tolist()) == ([i for own in wanted for i in own], [*map(len, wanted)])
+    assert alone and min(map(len, alone)) > 64
+
+
 def expected_alignment(text, a, b, own):
     """Tokens, groups and links of a text by comparing all ends; None without tokens."""
     sides = [[], []] if not text else [a.encode(" " + text, add_special_tokens=False).ids, b.encode(text)]
