@@ -5,6 +5,7 @@ summed log-probabilities of a text's own words are its score. The network's toke
 frequent words of the corpus and classes of other words by their ending. A word of such a class
 has the class's probability times its own share of the class after the word before it. The shares
 come from exact counts of all words of the corpus, by the ending of the word before, which stay a Spark table.
+Scoring tasks hold the shares of its commoner words, and only the others are joined with it.
 
 Training uses every document: each task trains a copy of the network on its own texts, and
 the copies are averaged, weighted by the number of tokens they saw.
@@ -17,10 +18,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorkit.llm.tables import stored, text_key
+from sensorkit.llm.tables import stored
 from sensorkit.llm.words import hashed_words, joined, mixed, steps
 from sensorkit.session import expose_package
 
@@ -29,6 +31,8 @@ ENDINGS = 32
 FIRST = ENDINGS  # stands for the ending of the word before, where a text begins
 PRIOR = 20.0  # occurrences of a word that weigh as much as what its whole class follows
 BATCH = 8192
+BLOCK = 1024  # places whose chances are worked out at once, so that they fit a core's cache
+HELD = 500_000  # scoring tasks hold words that make up at least one in so many, so never more words than this
 
 
 @dataclass
@@ -55,38 +59,41 @@ class MaskedModel:
         at = np.searchsorted(self.words, words)
         return (np.r_[self.words, np.uint64(0)][at] == words) & (at < len(self.words)), at
 
-    def tokens(self, texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Tokens with two edges around each text, where the words are, and each word's text."""
-        words, ending, text = _words(texts)
-        known, at = self.frequent(words)
-        places = np.arange(len(text)) + 2 * text + 2
-        tokens = np.zeros(len(text) + 2 * len(texts) + 2, np.int64)
-        tokens[places] = np.where(known, at + 1, 1 + len(self.words) + ending)
-        return tokens, places, text
+    def tokens(self, found: TextWords) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens with two edges around each text, and where the words are."""
+        known, at = self.frequent(found.words)
+        places = np.arange(len(found.text)) + 2 * found.text + 2
+        tokens = np.zeros(len(found.text) + 2 * found.texts + 2, np.int64)
+        tokens[places] = np.where(known, at + 1, 1 + len(self.words) + found.ending)
+        return tokens, places
 
     def hidden(self, tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
-        return np.tanh(sum(self.embed[k][tokens[places + step]] for k, step in enumerate(AROUND)))
+        return np.tanh(sum(self.embed[k].take(tokens[places + step], axis=0) for k, step in enumerate(AROUND)))
 
     def log_chances(self, tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Log-probability of the token at each place, given those around it."""
         out = np.empty(len(places))
-        for i in range(0, len(places), BATCH):
-            at = places[i:i + BATCH]
-            logits = self.hidden(tokens, at) @ self.out.T + self.bias
+        for i in range(0, len(places), BLOCK):
+            at = places[i:i + BLOCK]
+            logits = self.hidden(tokens, at) @ self.out.T
+            logits += self.bias
             own = logits[np.arange(len(at)), tokens[at]]
-            out[i:i + BATCH] = own - np.log(np.exp(logits, out=logits).sum(axis=1))
+            out[i:i + BLOCK] = own - np.log(np.exp(logits, out=logits).sum(axis=1))
         return out
 
     def train(self, tokens: np.ndarray, places: np.ndarray, squares: list[np.ndarray], rate: float) -> None:
         """One pass of gradient descent (Adagrad) over the given places."""
         for i in range(0, len(places), BATCH):
             at = places[i:i + BATCH]
-            hidden = self.hidden(tokens, at)
-            error = hidden @ self.out.T + self.bias
-            np.exp(error, out=error)
-            error /= error.sum(axis=1, keepdims=True)
-            error[np.arange(len(at)), tokens[at]] -= 1
-            error /= len(at)
+            hidden, error = self.hidden(tokens, at), np.empty((len(at), len(self.out)), np.float32)
+            for j in range(0, len(at), BLOCK):
+                part = error[j:j + BLOCK]
+                np.matmul(hidden[j:j + BLOCK], self.out.T, out=part)
+                part += self.bias
+                np.exp(part, out=part)
+                part /= part.sum(axis=1, keepdims=True)
+                part[np.arange(len(part)), tokens[at[j:j + BLOCK]]] -= 1
+                part /= len(at)
             back = (error @ self.out) * (1 - hidden**2)
             embed = np.empty_like(self.embed)
             for k, step in enumerate(AROUND):
@@ -104,18 +111,25 @@ class LanguageModel:
     counts: DataFrame  # word, ending, times, after: all words of the corpus
 
 
-def _words(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, ending and text of each lower-case word."""
-    buffer, begins = joined([t.lower() if isinstance(t, str) else None for t in texts])
-    found = hashed_words(buffer, begins)
-    data = np.frombuffer(buffer, np.uint8)
-    ending = (data[found.ends - 1].astype(np.int64) * 31 + data[np.maximum(found.ends - 2, 0)]) % ENDINGS
-    return found.hashes, ending, np.repeat(np.arange(len(texts)), np.diff(found.first))
+@dataclass
+class TextWords:
+    """All lower-case words of several texts, in order."""
 
+    words: np.ndarray  # their hashes
+    ending: np.ndarray
+    before: np.ndarray  # the ending of the word before, or FIRST
+    text: np.ndarray  # which text each is in
+    texts: int
 
-def _before(ending: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """The ending of the word before each word, or ``FIRST``."""
-    return np.where(np.diff(text, prepend=-1) > 0, FIRST, np.roll(ending, 1))
+    @classmethod
+    def of(cls, texts) -> TextWords:
+        buffer, begins = joined([t.lower() if isinstance(t, str) else None for t in texts])
+        found = hashed_words(buffer, begins)
+        data = np.frombuffer(buffer, np.uint8)
+        ending = (data[found.ends - 1].astype(np.int64) * 31 + data[np.maximum(found.ends - 2, 0)]) % ENDINGS
+        text = np.repeat(np.arange(len(texts)), np.diff(found.first))
+        before = np.where(np.diff(text, prepend=-1) > 0, FIRST, np.roll(ending, 1))
+        return cls(found.hashes, ending, before, text, len(texts))
 
 
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -124,11 +138,11 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     def counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for step in steps(frames, "text"):
-            words, ending, text = _words(step["text"].tolist())
-            before = _before(ending, text)
-            _, at, times = np.unique(mixed(words + before.astype(np.uint64)), return_index=True, return_counts=True)
-            yield pd.DataFrame({"word": words[at].view(np.int64), "ending": ending[at], "before": before[at],
-                                "times": times})
+            found = TextWords.of(step["text"].tolist())
+            _, at, times = np.unique(mixed(found.words + found.before.astype(np.uint64)), return_index=True,
+                                     return_counts=True)
+            yield pd.DataFrame({"word": found.words[at].view(np.int64), "ending": found.ending[at],
+                                "before": found.before[at], "times": times})
 
     # Dealt by word once, which serves both groupings.
     return (docs.select(F.col(text_col).alias("text"))
@@ -156,7 +170,7 @@ def train_masked_model(docs: DataFrame, text_col: str = "text", words: int = 95,
             own = MaskedModel(start.words, *(p.copy() for p in start.parts()))
             squares, seen = [np.zeros_like(p) for p in own.parts()], 0
             for step in steps(frames, "text"):
-                tokens, places, _ = own.tokens(step["text"].tolist())
+                tokens, places = own.tokens(TextWords.of(step["text"].tolist()))
                 own.train(tokens, np.random.default_rng(seed).permutation(places), squares, rate)
                 seen += len(places)
             flat = np.concatenate([p.ravel() for p in own.parts()]).astype(float)
@@ -190,54 +204,71 @@ def _classes(rare: DataFrame) -> DataFrame:
         F.log(F.coalesce(F.col("own") * odds + F.col("prior"), "all", F.lit(0)) + 1).alias("total"))
 
 
-def _shares(docs: DataFrame, model: LanguageModel, text_col: str) -> DataFrame:
-    """For each ``text_key``, the mean log-share (``share``) that its less frequent words have of their endings.
+def _log_share() -> Column:
+    """The log-share that a word has of its ending after the ending before it, from its counts and its class.
 
     A word's weight is its count, times how much likelier it follows the ending before it than its class does.
     """
-    network = model.network
-    rare = model.counts.where(~F.col("word").isin(network.words.view(np.int64).tolist()))
-
-    def own(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for step in steps(frames, "text"):
-            words, ending, text = _words(step["text"].tolist())
-            less = ~network.frequent(words)[0]
-            yield pd.DataFrame({"text_key": step["text_key"].to_numpy()[text[less]], "word": words[less].view(np.int64),
-                                "ending": ending[less], "before": _before(ending, text)[less]})
-
     times, here = F.coalesce("times", F.lit(0)), F.coalesce(F.try_element_at("after", "before"), F.lit(0))
     likelier = F.coalesce((here * F.col("odds") + PRIOR) / (times + PRIOR), F.lit(1.0))
-    share = F.log(F.greatest(times, F.lit(1)) * likelier) - F.col("total")
-    return (docs.select(text_key(text_col).alias("text_key"), F.col(text_col).alias("text"))
-            .mapInPandas(own, "text_key long, word long, ending byte, before byte")
-            .join(rare.select("word", "times", "after"), "word", "left")
-            .join(F.broadcast(_classes(rare)), ["ending", "before"])
-            .groupBy("text_key").agg(F.avg(share).alias("share")))
+    return F.log(F.greatest(times, F.lit(1)) * likelier) - F.col("total")
 
 
-def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _held_shares(rare: DataFrame, classes: DataFrame, held: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the words that make up at least one in ``held``, and their log-shares after each ending."""
+    whole = rare.agg(F.sum("times")).first()[0] or 0
+    found = (rare.where(F.col("times") * held >= whole).join(F.broadcast(classes), "ending")
+             .groupBy("word").agg(F.sort_array(F.collect_list(F.struct("before", _log_share().alias("share")))).alias("s"))
+             .select("word", "s.share").toPandas())
+    words = found["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(words)
+    return words[order], np.array(found["share"].tolist(), float).reshape(-1, FIRST + 1)[order]
+
+
+def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text",
+                held: int = HELD) -> DataFrame:
     """Each row's ``doc_id``, ``tokens``, ``log_likelihood`` and ``mean_log_likelihood``.
 
     ``log_likelihood`` sums the log-probability of every word given those around it. Null
-    and empty texts have no tokens, a sum of 0 and a null mean.
+    and empty texts have no tokens, a sum of 0 and a null mean. Words that make up less than one in ``held``
+    of the less frequent ones are joined with their counts; the result does not depend on it.
     """
     expose_package(docs.sparkSession)
 
     network = model.network
+    rare = model.counts.where(~F.col("word").isin(network.words.view(np.int64).tolist()))
+    classes = stored(_classes(rare), "word-classes")
+    words, shares = _held_shares(rare, classes, held)
 
-    @F.pandas_udf("tokens long, less_frequent long, log_likelihood double")
-    def score(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("tokens long, log_likelihood double, words array<long>, places array<short>")
+    def score(texts: pa.Array) -> pa.Array:
         parts = []
-        for step in steps(iter([texts.to_frame("text")]), "text"):
-            tokens, places, text = network.tokens(step["text"].tolist())
-            parts.append(pd.DataFrame({
-                "tokens": np.bincount(text, minlength=len(step)),
-                "less_frequent": np.bincount(text[tokens[places] > len(network.words)], minlength=len(step)),
-                "log_likelihood": np.bincount(text, network.log_chances(tokens, places), len(step))}))
-        return pd.concat(parts)
-
-    shares = F.when(F.col("s.less_frequent") > 0, F.col("s.less_frequent") * F.col("share")).otherwise(0.0)
-    return (docs.select(F.col(id_col).alias("doc_id"), text_key(text_col).alias("text_key"), score(text_col).alias("s"))
-            .join(_shares(docs, model, text_col), "text_key", "left")
-            .select("doc_id", "s.tokens", (F.col("s.log_likelihood") + shares).alias("log_likelihood"))
+        for step in steps(iter([pd.DataFrame({"text": texts.to_pandas()})]), "text"):
+            found = TextWords.of(step["text"].tolist())
+            tokens, places = network.tokens(found)
+            chances = network.log_chances(tokens, places)
+            less = np.flatnonzero(tokens[places] > len(network.words))
+            at = np.searchsorted(words, found.words[less])
+            here = np.r_[words, np.uint64(0)][at] == found.words[less]
+            here &= at < len(words)
+            chances[less[here]] += shares[at[here], found.before[less[here]]]
+            others = less[~here]
+            ends = pa.array(np.searchsorted(found.text[others], np.arange(len(step) + 1)), pa.int32())
+            place = (found.ending * (FIRST + 1) + found.before)[others].astype(np.int16)
+            parts.append(pa.StructArray.from_arrays([
+                pa.array(np.bincount(found.text, minlength=len(step))),
+                pa.array(np.bincount(found.text, chances, len(step))),
+                pa.ListArray.from_arrays(ends, found.words[others].view(np.int64)),
+                pa.ListArray.from_arrays(ends, place)], ["tokens", "log_likelihood", "words", "places"]))
+        return pa.concat_arrays(parts)
+
+    scored = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
+                                score(text_col).alias("s")).select("row", "doc_id", "s.*"), "text-scores")
+    place = (F.col("ending") * (FIRST + 1) + F.col("before")).cast("short")
+    others = (scored.select("row", F.inline(F.arrays_zip("words", "places")).alias("word", "place"))
+              .join(rare.select("word", "times", "after"), "word", "left")
+              .join(F.broadcast(classes.withColumn("place", place)), "place")
+              .groupBy("row").agg(F.sum(_log_share()).alias("others")))
+    return (scored.select("row", "doc_id", "tokens", "log_likelihood").join(others, "row", "left")
+            .select("doc_id", "tokens", (F.col("log_likelihood") + F.coalesce("others", F.lit(0.0))).alias("log_likelihood"))
             .withColumn("mean_log_likelihood", F.expr("log_likelihood / nullif(tokens, 0)")))

@@ -265,6 +265,18 @@ def test_less_frequent_words_are_predicted_from_the_word_before(spark):
         assert sum(weights) + 1 == pytest.approx(np.exp(r.total))
 
 
+def test_only_words_that_tasks_do_not_hold_are_joined(spark):
+    # Made-up texts, some of them equal, with null and repeated ids.
+    texts = [" ".join(prose(i % 50, 40, 300)) for i in range(120)] + ["", None, "unheard of"]
+    docs = [(i % 60 or None, text) for i, text in enumerate(texts)]
+    model = train_masked_model(documents(spark, docs), words=5)
+    found = [sorted(score_texts(documents(spark, docs), model, held=held).collect(), key=str) for held in (1, 200, 10**6)]
+    assert len(found[0]) == len(docs)
+    for rows in found[1:]:
+        assert [(r.doc_id, r.tokens) for r in rows] == [(r.doc_id, r.tokens) for r in found[0]]
+        assert [r.log_likelihood for r in rows] == pytest.approx([r.log_likelihood for r in found[0]])
+
+
 def test_short_and_arithmetic_items_match_literally(spark):
     items = [(1, "What is two plus two?"), (2, "7 + 15 = 22, 8 + 15 = 23, 9 + 15 = 24"), (3, "the end"), (4, None)]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
